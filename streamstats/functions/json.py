@@ -14,6 +14,8 @@ set by :func:`streamstats.session.configure`).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +25,6 @@ from pyspark.sql import functions as F
 _END_MARK_JSON = '"\\u0000end-of-value\\u0000"'
 _END_MARK_TEXT = "\x00end-of-value\x00"
 
-# JSON white space, then an opening brace.
-_STARTS_WITH_OBJECT = r"^[ \t\r\n]*\{"
-
 # Integers too wide for 64 bits come back from the variant parser as DECIMAL(p,0), p >= 19.
 _WIDE_INTEGER = r"^DECIMAL\((19|[2-9][0-9]|[0-9]{3,}),0\)$"
 
@@ -35,22 +34,28 @@ def parse_lenient(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def parse_document(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one JSON object, else null.
+def parse_exact(text: Column, opening: str | None = None) -> Column:
+    """Variant of ``text`` when it is exactly one JSON value, white space aside, else null.
 
     The text is parsed inside ``[text, END]`` with a reserved end element: any
     trailing text either breaks the array or displaces the end element, so the
-    check stays a single JVM parse with no Python in the path.
+    check stays a single JVM parse with no Python in the path. ``opening``
+    (``{`` or ``[``) further requires an object or an array.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
-    exact = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK_TEXT))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-        & text.rlike(_STARTS_WITH_OBJECT)
-    )
+    exact = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK_TEXT)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    if opening:
+        exact = exact & text.rlike(r"^[ \t\r\n]*" + re.escape(opening))
     return F.when(exact, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_document(text: Column) -> Column:
+    """Variant of ``text`` when it is exactly one JSON object, white space aside, else null."""
+    return parse_exact(text, "{")
+
+
 def field(doc: Column, path: str) -> Column:
     """The variant at JSON ``path`` (``$.a.b``), null when absent."""
     return F.try_variant_get(doc, path, "variant")

@@ -82,6 +82,27 @@ def kind(value: Column) -> Column:
     )
 
 
+def is_kind(value: Column, name: str) -> Column:
+    """True when the variant's JSON class (see :func:`kind`) is ``name``; a
+    single comparison on the type name, cheaper than :func:`kind`."""
+    t = F.schema_of_variant(value)
+    if name == "null":
+        return t == "VOID"
+    if name == "boolean":
+        return t == "BOOLEAN"
+    if name == "integer":
+        return (t == "BIGINT") | t.rlike(_WIDE_INTEGER)
+    if name == "number":
+        return (t == "DOUBLE") | (t == "FLOAT") | (t.startswith("DECIMAL") & ~t.rlike(_WIDE_INTEGER))
+    if name == "string":
+        return t == "STRING"
+    if name == "object":
+        return t.startswith("OBJECT")
+    if name == "array":
+        return t.startswith("ARRAY")
+    raise ValueError(f"unknown JSON class {name!r}")
+
+
 def as_text(value: Column) -> Column:
     """Scalar variant as text: strings unquoted, numbers and booleans as JSON text."""
     return F.try_variant_get(value, "$", "string")
@@ -146,6 +167,7 @@ def document_id(doc: Column, path: str = "$.meta.id") -> Column:
     null, absent, empty, object and array ids.
     """
     value = field(doc, path)
-    k = kind(value)
+    t = F.schema_of_variant(value)
     text = as_text(value)
-    return F.when(k.isin("integer", "number", "boolean") | ((k == "string") & (text != "")), text)
+    scalar = (t == "BOOLEAN") | (t == "BIGINT") | (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL")
+    return F.when(scalar | ((t == "STRING") & (text != "")), text)

@@ -84,7 +84,7 @@ def open_envelope(text: Column, require_schema: bool = True) -> tuple[Column, Co
     doc = J.parse_document(text)
     schema = J.field(doc, "$.schema")
     payload = J.field(doc, "$.payload")
-    ok = J.kind(payload) == "object"
+    ok = J.is_kind(payload, "object")
     if require_schema:
         ok = ok & schema.isNotNull()
     return F.when(ok, schema), F.when(ok, payload)
@@ -92,7 +92,7 @@ def open_envelope(text: Column, require_schema: bool = True) -> tuple[Column, Co
 
 def typed(value: Column, kind: str, spark_type: str) -> Column:
     """The variant as ``spark_type`` when its JSON class is ``kind``, else null."""
-    return F.when(J.kind(value) == kind, F.try_variant_get(value, "$", spark_type))
+    return F.when(J.is_kind(value, kind), F.try_variant_get(value, "$", spark_type))
 
 
 def declared_fields(envelopes: DataFrame, schema_col: str = "schema") -> DataFrame:

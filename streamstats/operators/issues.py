@@ -67,7 +67,7 @@ def explode_pages(pages: DataFrame) -> DataFrame:
 
 
 def _string(e: Column, path: str) -> Column:
-    return J.kind(J.field(e, path)) == "string"
+    return J.is_kind(J.field(e, path), "string")
 
 
 def _instant(e: Column, path: str) -> Column:
@@ -76,12 +76,11 @@ def _instant(e: Column, path: str) -> Column:
 
 def _checks(e: Column) -> list[tuple[Column, str]]:
     pr = J.field(e, "$.pull_request")
-    pr_kind = J.kind(pr)
-    pr_ok = pr_kind.isNull() | (pr_kind == "null") | (
-        (pr_kind == "object") & _string(e, "$.pull_request.url") & _string(e, "$.pull_request.html_url")
+    pr_ok = pr.isNull() | J.is_kind(pr, "null") | (
+        J.is_kind(pr, "object") & _string(e, "$.pull_request.url") & _string(e, "$.pull_request.html_url")
     )
     return [
-        (J.kind(e) == "object", "issue is not a JSON object"),
+        (J.is_kind(e, "object"), "issue is not a JSON object"),
         (_string(e, "$.url"), "url missing or not a string"),
         (_string(e, "$.html_url"), "html_url missing or not a string"),
         (_string(e, "$.title"), "title missing or not a string"),
@@ -89,7 +88,7 @@ def _checks(e: Column) -> list[tuple[Column, str]]:
         (J.is_int32(J.field(e, "$.number")), "number missing or not a 32-bit integer"),
         (_instant(e, "$.created_at"), "created_at missing or not an ISO instant"),
         (_instant(e, "$.updated_at"), "updated_at missing or not an ISO instant"),
-        (J.kind(J.field(e, "$.user")) == "object", "user missing or not an object"),
+        (J.is_kind(J.field(e, "$.user"), "object"), "user missing or not an object"),
         (_string(e, "$.user.url"), "user.url missing or not a string"),
         (_string(e, "$.user.html_url"), "user.html_url missing or not a string"),
         (_string(e, "$.user.login"), "user.login missing or not a string"),
@@ -112,7 +111,7 @@ def validate_issues(pages: DataFrame) -> DataFrame:
 
 def issue_fields(e: Column) -> list[Column]:
     """Typed columns of a valid issue element."""
-    pr_object = J.kind(J.field(e, "$.pull_request")) == "object"
+    pr_object = J.is_kind(J.field(e, "$.pull_request"), "object")
     return [
         F.try_variant_get(e, "$.number", "int").alias("number"),
         F.try_variant_get(e, "$.url", "string").alias("url"),
@@ -139,11 +138,11 @@ def valid_issues(pages: DataFrame) -> DataFrame:
 
 def epoch_millis(pages: DataFrame) -> DataFrame:
     """Creation and update instants of every object element as epoch milliseconds."""
-    elements = explode_pages(pages).where(J.kind(F.col("element")) == "object")
+    elements = explode_pages(pages).where(J.is_kind(F.col("element"), "object"))
     created = iso_millis(J.as_text(J.field(F.col("element"), "$.created_at")))
     updated = iso_millis(J.as_text(J.field(F.col("element"), "$.updated_at")))
-    created = F.when(J.kind(J.field(F.col("element"), "$.created_at")) == "string", created)
-    updated = F.when(J.kind(J.field(F.col("element"), "$.updated_at")) == "string", updated)
+    created = F.when(J.is_kind(J.field(F.col("element"), "$.created_at"), "string"), created)
+    updated = F.when(J.is_kind(J.field(F.col("element"), "$.updated_at"), "string"), updated)
     return elements.select("fetch_id", "position", created.alias("created_ms"), updated.alias("updated_ms"))
 
 
@@ -293,3 +292,98 @@ def rate_limit_waits(pages: DataFrame) -> DataFrame:
     shaped = shaped.where(F.col("remaining").between(0, 10))
     return shaped.select("fetch_id", "status", F.col("remaining").cast("int").alias("remaining"),
                          F.col("wait_s").cast("long").alias("wait_s"))
+
+
+# Envelope schemas of issue records: the key is (owner, repository, number);
+# the value holds the issue with its author and optional pull request.
+ISSUE_KEY_SCHEMA = {
+    "type": "struct",
+    "fields": [
+        {"type": "string", "optional": False, "field": "owner"},
+        {"type": "string", "optional": False, "field": "repository"},
+        {"type": "int32", "optional": False, "field": "number"},
+    ],
+    "optional": False,
+    "name": "issue_key",
+    "version": 1,
+}
+ISSUE_VALUE_SCHEMA = {
+    "type": "struct",
+    "fields": [
+        {"type": "string", "optional": False, "field": "url"},
+        {"type": "string", "optional": False, "field": "title"},
+        {"type": "int64", "optional": False, "field": "created_at"},
+        {"type": "int64", "optional": False, "field": "updated_at"},
+        {"type": "int32", "optional": False, "field": "number"},
+        {"type": "string", "optional": False, "field": "state"},
+        {
+            "type": "struct",
+            "fields": [
+                {"type": "string", "optional": False, "field": "url"},
+                {"type": "int32", "optional": False, "field": "id"},
+                {"type": "string", "optional": False, "field": "login"},
+            ],
+            "optional": False,
+            "name": "user",
+            "version": 1,
+            "field": "user",
+        },
+        {
+            "type": "struct",
+            "fields": [
+                {"type": "string", "optional": False, "field": "url"},
+                {"type": "string", "optional": False, "field": "html_url"},
+            ],
+            "optional": True,
+            "name": "pr",
+            "version": 1,
+            "field": "pull_request",
+        },
+    ],
+    "optional": False,
+    "name": "issue",
+    "version": 1,
+}
+
+
+def issue_key(versions: DataFrame) -> Column:
+    """Key struct of an issue record."""
+    return F.struct("owner", "repository", "number")
+
+
+def issue_value(versions: DataFrame) -> Column:
+    """Value struct of an issue record; the issue's html_url is not part of it."""
+    pr = F.when(F.col("is_pull_request"), F.struct(F.col("pr_url").alias("url"), F.col("pr_html_url").alias("html_url")))
+    return F.struct(
+        "url",
+        "title",
+        F.col("created_ms").alias("created_at"),
+        F.col("updated_ms").alias("updated_at"),
+        "number",
+        "state",
+        F.struct(F.col("user_url").alias("url"), F.col("user_id").alias("id"), F.col("user_login").alias("login")).alias("user"),
+        pr.alias("pull_request"),
+    )
+
+
+def wrap_issue_records(versions: DataFrame) -> DataFrame:
+    """Issue versions with enveloped ``key`` and ``value`` texts for a JSON topic."""
+    from streamstats.operators.envelopes import wrap
+
+    return versions.select(
+        "owner",
+        "repository",
+        "number",
+        F.col("updated_ms").alias("updated_at"),
+        wrap(issue_key(versions), ISSUE_KEY_SCHEMA).alias("key"),
+        wrap(issue_value(versions), ISSUE_VALUE_SCHEMA).alias("value"),
+    )
+
+
+def dead_pages(pages: DataFrame) -> DataFrame:
+    """Responses that yield no issues: non-200 statuses and bodies that are not one JSON array."""
+    body_ok = J.parse_exact(F.col("body"), "[").isNotNull()
+    reason = F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string"))).when(
+        ~body_ok, F.lit("body is not a JSON array")
+    )
+    return pages.select("fetch_id", "owner", "repository", reason.alias("reason"), "body").where(F.col("reason").isNotNull())

@@ -83,9 +83,13 @@ def kind(value: Column) -> Column:
 
 
 def is_kind(value: Column, name: str) -> Column:
-    """True when the variant's JSON class (see :func:`kind`) is ``name``; a
-    single comparison on the type name, cheaper than :func:`kind`."""
-    t = F.schema_of_variant(value)
+    """True when the variant's JSON class (see :func:`kind`) is ``name``, false
+    otherwise (also when absent); a comparison on the type name, cheaper than
+    :func:`kind`."""
+    return F.coalesce(_is_kind(F.schema_of_variant(value), name), F.lit(False))
+
+
+def _is_kind(t: Column, name: str) -> Column:
     if name == "null":
         return t == "VOID"
     if name == "boolean":

@@ -86,8 +86,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of a stored table."""
-    return spark.read.parquet(table_path(folder, name))
+    """Batch read of a stored table: ``<name>.parquet`` (a file or a folder of
+    parts) when present, otherwise every landed ``<name>*.parquet`` file."""
+    from streamstats.sinks import fs
+
+    path = table_path(folder, name)
+    if fs.exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:

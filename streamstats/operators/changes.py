@@ -21,14 +21,15 @@ SERIES_GROUP = "key-to-group"
 
 def classify_bot(records: DataFrame) -> DataFrame:
     """One row per record with its ``category``: ``bot``, ``non-bot`` or ``parse-error``."""
-    labelled = records.select(*COORDINATES, J.bot_label(F.col("value")).alias("category"))
-    return distinct_records(labelled)
+    parsed = records.select(*COORDINATES, J.parse_lenient(F.col("value")).alias("_json"))
+    return distinct_records(parsed.select(*COORDINATES, J.bot_label_of(F.col("_json")).alias("category")))
 
 
 def key_by_site(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per record keyed by ``website`` (``server_name`` as text), with its timestamp."""
-    cols = [*COORDINATES, "timestamp", J.website(F.col("value")).alias("website"), *(extra or [])]
-    return distinct_records(records.select(*cols))
+    keep = [*COORDINATES, "timestamp", *(extra or [])]
+    parsed = records.select(*keep, J.parse_lenient(F.col("value")).alias("_json"))
+    return distinct_records(parsed.select(*keep, J.website_of(F.col("_json")).alias("website")))
 
 
 def bot_counts(records: DataFrame) -> DataFrame:
@@ -118,8 +119,8 @@ def count_changelog(records: DataFrame, batch: str = "1 hour") -> DataFrame:
     Batches are the clock intervals of ``batch`` on the record timestamp. The
     running sum runs over per-(batch, label) counts, a table of batches x 3 rows.
     """
-    labelled = records.select(*COORDINATES, "timestamp", J.bot_label(F.col("value")).alias("category"))
-    labelled = distinct_records(labelled)
+    parsed = records.select(*COORDINATES, "timestamp", J.parse_lenient(F.col("value")).alias("_json"))
+    labelled = distinct_records(parsed.select(*COORDINATES, "timestamp", J.bot_label_of(F.col("_json")).alias("category")))
     per_batch = labelled.groupBy(F.window("timestamp", batch).start.alias("batch_start"), "category").agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamstats.functions import json as J
 from streamstats.operators.records import COORDINATES, distinct_records
+from streamstats.operators.rows import keep_where
 
 ORDER = ["timestamp", "partition", "offset"]
 
@@ -103,10 +104,11 @@ def latest_by_id(docs: DataFrame, id_col: str = "doc_id", order: list[str] | Non
 def index_by_content_id(records: DataFrame, id_path: str = "$.meta.id") -> DataFrame:
     """Documents keyed by content id: per id, the record with the largest
     (timestamp, partition, offset) supplies the source text."""
-    doc = J.parse_document(F.col("value"))
-    projected = records.select(*COORDINATES, "timestamp", "value", J.document_id(doc, id_path).alias("doc_id"))
-    candidates = projected.where(F.col("doc_id").isNotNull())
-    latest = latest_by_id(candidates.withColumnRenamed("value", "source"))
+    parsed = records.select(*COORDINATES, "timestamp", "value", J.parse_document(F.col("value")).alias("_doc"))
+    projected = parsed.select(*COORDINATES, "timestamp", "value", J.document_id(F.col("_doc"), id_path).alias("doc_id"))
+    candidates = keep_where(projected, F.col("doc_id").isNotNull(),
+                            [*COORDINATES, "timestamp", F.col("value").alias("source"), "doc_id"])
+    latest = latest_by_id(candidates)
     return latest.select("doc_id", "source", "topic", "partition", "offset", "timestamp")
 
 

@@ -77,11 +77,11 @@ def json_scalar(value: Column) -> Column:
     return F.coalesce(F.to_json(value.cast("variant")), F.lit("null"))
 
 
-def open_envelope(text: Column, require_schema: bool = True) -> tuple[Column, Column]:
-    """``(schema, payload)`` variants of an envelope that is exactly one JSON
-    object with a ``schema`` field (unless ``require_schema`` is off) and an
-    object ``payload``; both null otherwise."""
-    doc = J.parse_document(text)
+def open_envelope(doc: Column, require_schema: bool = True) -> tuple[Column, Column]:
+    """``(schema, payload)`` variants of an envelope, given the strictly parsed
+    message (:func:`streamstats.functions.json.parse_document`, computed once
+    in its own column): both null unless the message has a ``schema`` field
+    (when ``require_schema``) and an object ``payload``."""
     schema = J.field(doc, "$.schema")
     payload = J.field(doc, "$.payload")
     ok = J.is_kind(payload, "object")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from streamstats.functions import json as J
 from streamstats.functions.times import iso_millis
 from streamstats.operators.ranking import ordered_positions
+from streamstats.operators.rows import keep_where
 
 PAGE_COLUMNS = ["fetch_id", "owner", "repository", "since", "page", "fetched_at"]
 REPOSITORY = ["owner", "repository"]
@@ -54,8 +55,9 @@ def check_since(since: str | dt.datetime) -> dt.datetime:
 def page_rows(pages: DataFrame) -> DataFrame:
     """Status-200 responses whose body is exactly one JSON array, with ``items`` and ``n_items``."""
     body = J.parse_exact(F.col("body"), "[")
-    ok = pages.where(F.col("status") == 200).select(*PAGE_COLUMNS, body.try_cast("array<variant>").alias("items"))
-    return ok.where(F.col("items").isNotNull()).withColumn("n_items", F.size("items"))
+    ok = pages.where(F.col("status") == 200).select(*PAGE_COLUMNS, body.try_cast("array<variant>").alias("_items"))
+    return keep_where(ok, F.col("_items").isNotNull(),
+                      [*PAGE_COLUMNS, F.col("_items").alias("items"), F.size("_items").alias("n_items")])
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
@@ -382,7 +384,8 @@ def wrap_issue_records(versions: DataFrame) -> DataFrame:
 
 def dead_pages(pages: DataFrame) -> DataFrame:
     """Responses that yield no issues: non-200 statuses and bodies that are not one JSON array."""
-    body_ok = J.parse_exact(F.col("body"), "[").isNotNull()
+    pages = pages.withColumn("_body_ok", J.parse_exact(F.col("body"), "[").isNotNull())
+    body_ok = F.col("_body_ok")
     reason = F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string"))).when(
         ~body_ok, F.lit("body is not a JSON array")
     )

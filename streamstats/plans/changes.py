@@ -12,9 +12,9 @@ from streamstats.sources.tables import read_table
 TABLE = "change_records"
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _changes(spark: SparkSession, data_dir: str, parse_heavy: bool = True) -> DataFrame:
     configure(spark)
-    return read_table(spark, data_dir, TABLE)
+    return read_table(spark, data_dir, TABLE, parse_heavy)
 
 
 def bot_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def site_minute_counts(spark: SparkSession, data_dir: str, seconds: int = 60) ->
 
 def ten_second_counts(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """All records per ten-second window, malformed ones included, late records kept."""
-    return changes.event_counts(_changes(spark, data_dir), seconds)
+    return changes.event_counts(_changes(spark, data_dir, parse_heavy=False), seconds)
 
 
 def bot_counts_by_site_minute(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
@@ -75,7 +75,7 @@ def site_count_messages(spark: SparkSession, data_dir: str, seconds: int = 60) -
 
 def series_messages(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """Ten-second event counts as time-series messages (key shown as hex)."""
-    counts = changes.event_counts(_changes(spark, data_dir), seconds)
+    counts = changes.event_counts(_changes(spark, data_dir, parse_heavy=False), seconds)
     return messages.hex_keys(messages.encode_event_counts(counts, seconds))
 
 
@@ -88,23 +88,23 @@ def window_key_decode(spark: SparkSession, data_dir: str, seconds: int = 60) ->
 
 def exact_late_drop(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """Records whose window was still open when they arrived, by partition arrival order."""
-    kept = lateness.drop_late(_changes(spark, data_dir).select("topic", "partition", "offset", "timestamp"), seconds)
+    kept = lateness.drop_late(_changes(spark, data_dir, parse_heavy=False).select("topic", "partition", "offset", "timestamp"), seconds)
     return kept.select("topic", "partition", "offset", "timestamp", "window_start")
 
 
 def late_records(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     """Records a zero-grace one-minute count would drop, with the stream time that closed their window."""
-    return lateness.late_records(_changes(spark, data_dir), seconds)
+    return lateness.late_records(_changes(spark, data_dir, parse_heavy=False), seconds)
 
 
 def change_replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly-once copy of the change topic: one row per position."""
-    return records.distinct_records(_changes(spark, data_dir))
+    return records.distinct_records(_changes(spark, data_dir, parse_heavy=False))
 
 
 def record_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored record's key, value, partition and offset."""
-    return records.list_records(_changes(spark, data_dir))
+    return records.list_records(_changes(spark, data_dir, parse_heavy=False))
 
 
 def document_id_extract(spark: SparkSession, data_dir: str) -> DataFrame:

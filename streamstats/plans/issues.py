@@ -18,7 +18,7 @@ DEFAULT_START = "2026-05-04T00:00:00Z"
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, data_dir, TABLE)
+    return read_table(spark, data_dir, TABLE, parse_heavy=True)
 
 
 def issue_page_explode(spark: SparkSession, data_dir: str) -> DataFrame:

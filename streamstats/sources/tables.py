@@ -85,15 +85,31 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, parse_heavy: bool = False) -> DataFrame:
     """Batch read of a stored table: ``<name>.parquet`` (a file or a folder of
-    parts) when present, otherwise every landed ``<name>*.parquet`` file."""
+    parts) when present, otherwise every landed ``<name>*.parquet`` file.
+
+    For jobs whose bulk of work is parsing payloads (``parse_heavy``), rows
+    are spread round-robin first when the stored layout yields fewer scan
+    splits than the session's parallelism (one large row group, say); with
+    many splits, or for jobs that do not parse, nothing is added.
+    """
     from streamstats.sinks import fs
 
     path = table_path(folder, name)
     if fs.exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+        df = spark.read.parquet(path)
+    else:
+        df = spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return spread(df) if parse_heavy else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the session's default parallelism in partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:

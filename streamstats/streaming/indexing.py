@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from streamstats.functions import json as J
 from streamstats.operators.documents import dead_letter_reason
 from streamstats.operators.records import COORDINATES
+from streamstats.operators.rows import keep_where
 from streamstats.session import configure, run_dir
 from streamstats.sinks.index import DocumentIndex
 from streamstats.sources.tables import stream_table
@@ -27,14 +28,14 @@ ORDER = ["timestamp", "partition", "offset"]
 
 def index_batch(batch: DataFrame, batch_id: int, index: DocumentIndex, dead_root: str, id_path: str = "$.meta.id") -> None:
     """Index one micro-batch of change records by content id."""
-    doc = J.parse_document(F.col("value"))
-    shaped = batch.select(*COORDINATES, "timestamp", "value", doc.isNotNull().alias("_is_doc"),
-                          J.document_id(doc, id_path).alias("doc_id"))
+    parsed = batch.select(*COORDINATES, "timestamp", "value", J.parse_document(F.col("value")).alias("_doc"))
+    shaped = parsed.select(*COORDINATES, "timestamp", "value", F.col("_doc").isNotNull().alias("_is_doc"),
+                           J.document_id(F.col("_doc"), id_path).alias("doc_id"))
     reason = dead_letter_reason(F.col("_is_doc"), F.col("doc_id"))
-    dead = shaped.where(reason.isNotNull()).select(*COORDINATES, "value", reason.alias("reason"))
+    dead = keep_where(shaped, reason.isNotNull(), [*COORDINATES, "value", reason.alias("reason")])
     dead.write.mode("overwrite").parquet(os.path.join(dead_root, f"batch={int(batch_id)}"))
-    docs = shaped.where(reason.isNull()).select("doc_id", F.col("value").alias("source"), "topic", "partition", "offset",
-                                                "timestamp")
+    docs = keep_where(shaped, reason.isNull(),
+                      ["doc_id", F.col("value").alias("source"), "topic", "partition", "offset", "timestamp"])
     index.upsert(docs, batch_id)
 
 

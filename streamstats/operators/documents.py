@@ -140,13 +140,10 @@ def _json_class(value: Column) -> Column:
 
 
 def _children(path: Column, value: Column) -> Column:
-    """Array of ``(path, value, open)`` structs for the members of an object variant."""
+    """Array of ``(path, value)`` structs for the members of an object variant."""
     members = F.map_entries(value.try_cast("map<string,variant>"))
     return F.transform(
-        members,
-        lambda e: F.struct(
-            F.concat(path, F.lit("."), e["key"]).alias("path"), e["value"].alias("value"), F.lit(True).alias("open")
-        ),
+        members, lambda e: F.struct(F.concat(path, F.lit("."), e["key"]).alias("path"), e["value"].alias("value"))
     )
 
 
@@ -154,34 +151,38 @@ def infer_mapping(records: DataFrame, levels_per_pass: int = 8) -> DataFrame:
     """Field types of an index inferred from the documents themselves.
 
     Fields are dot-joined paths through nested objects (arrays are leaves).
-    Each pass opens ``levels_per_pass`` levels of nesting in one pipelined
-    plan of generators; the result is checkpointed and another pass runs only
-    when objects remain unopened, so any depth is handled exactly.
     Per path: ``type`` is the one class of its non-null values, ``double`` for
     long mixed with double, ``mixed`` for other mixes, ``null`` when only null;
     ``docs`` counts the documents holding the path.
+
+    One pipelined plan of generators opens ``levels_per_pass`` levels of
+    nesting; a leaf keeps only its class, so rows stay small. The per-path
+    summary (a few rows per field) is checkpointed together with the number of
+    objects left unopened; only when that is non-zero does another pass go
+    deeper, so any depth is handled exactly.
     """
     from streamstats.session import work_dir
 
-    spark = records.sparkSession
-    work_dir(spark)
+    work_dir(records.sparkSession)
     doc = J.parse_document(F.col("value"))
     docs = distinct_records(records.select(*COORDINATES, doc.alias("_doc"))).where(F.col("_doc").isNotNull())
-    node = docs.select(*COORDINATES, F.explode(_children(F.lit(""), F.col("_doc"))).alias("n"))
-    node = node.select(*COORDINATES, F.substring(F.col("n.path"), 2, 1 << 30).alias("path"), "n.value", "n.open")
+    node = docs.select(F.explode(_children(F.lit(""), F.col("_doc"))).alias("n"))
+    node = node.select(F.substring(F.col("n.path"), 2, 1 << 30).alias("path"), F.col("n.value").alias("value"),
+                       F.lit(None).cast("string").alias("cls"), F.lit(True).alias("open"))
+    summaries = []
     while True:
         for _ in range(levels_per_pass):
-            is_object = F.col("open") & (F.schema_of_variant(F.col("value")).startswith("OBJECT"))
-            self_row = F.array(F.struct(F.col("path"), F.col("value"), F.lit(False).alias("open")))
-            expanded = F.when(is_object, F.concat(self_row, _children(F.col("path"), F.col("value")))).otherwise(self_row)
-            node = node.select(*COORDINATES, F.explode(expanded).alias("n")).select(*COORDINATES, "n.path", "n.value", "n.open")
-        node = node.checkpoint()
-        unopened = F.col("open") & F.schema_of_variant(F.col("value")).startswith("OBJECT")
-        if node.where(unopened).limit(1).count() == 0:
+            node = _open_level(node)
+        summary = _summarize(node).checkpoint()
+        summaries.append(summary)
+        if summary.where(F.col("unopened") > 0).limit(1).count() == 0:
             break
-    classes = node.select("path", _json_class(F.col("value")).alias("c"))
-    flags = {c: F.max((F.col("c") == c).cast("int")) for c in ["boolean", "long", "double", "string", "object", "array"]}
-    summary = classes.groupBy("path").agg(*[f.alias(c) for c, f in flags.items()], F.count(F.lit(1)).alias("docs"))
+        node = node.where(F.col("open")).checkpoint()
+    merged = summaries[0]
+    for extra in summaries[1:]:
+        merged = merged.unionByName(extra)
+    flags = ["boolean", "long", "double", "string", "object", "array"]
+    totals = merged.groupBy("path").agg(*[F.max(c).alias(c) for c in flags], F.sum("docs").alias("docs"))
     n = sum(F.col(c) for c in flags)
     single = F.coalesce(*[F.when(F.col(c) == 1, F.lit(c)) for c in flags])
     typed = (
@@ -190,4 +191,42 @@ def infer_mapping(records: DataFrame, levels_per_pass: int = 8) -> DataFrame:
         .when((n == 2) & (F.col("long") == 1) & (F.col("double") == 1), "double")
         .otherwise("mixed")
     )
-    return summary.select(F.col("path").alias("field"), typed.alias("type"), "docs")
+    return totals.select(F.col("path").alias("field"), typed.alias("type"), F.col("docs").cast("long").alias("docs"))
+
+
+def _open_level(node: DataFrame) -> DataFrame:
+    """Open one level: an open object yields itself (closed, class ``object``)
+    and its members (open); any other open value closes with its class."""
+    is_object = F.col("open") & F.schema_of_variant(F.col("value")).startswith("OBJECT")
+    closed = F.struct(
+        F.col("path"),
+        F.lit(None).cast("variant").alias("value"),
+        F.when(F.col("open"), _json_class(F.col("value"))).otherwise(F.col("cls")).alias("cls"),
+        F.lit(False).alias("open"),
+    )
+    members = F.transform(
+        F.map_entries(F.col("value").try_cast("map<string,variant>")),
+        lambda e: F.struct(
+            F.concat(F.col("path"), F.lit("."), e["key"]).alias("path"), e["value"].alias("value"),
+            F.lit(None).cast("string").alias("cls"), F.lit(True).alias("open"),
+        ),
+    )
+    rows = F.when(is_object, F.concat(F.array(closed), members)).otherwise(F.array(closed))
+    return node.select(F.inline(rows))
+
+
+def _summarize(node: DataFrame) -> DataFrame:
+    """Per path: which classes occur, how many documents hold it, and how many
+    object values are still unopened."""
+    flags = ["boolean", "long", "double", "string", "object", "array"]
+    done = node.where(~F.col("open"))
+    pending = node.where(F.col("open"))
+    closed = done.groupBy("path").agg(
+        *[F.max((F.col("cls") == c).cast("int")).alias(c) for c in flags],
+        F.count(F.lit(1)).alias("docs"),
+        F.lit(0).cast("long").alias("unopened"),
+    )
+    left = pending.groupBy("path").agg(
+        *[F.lit(0).alias(c) for c in flags], F.lit(0).cast("long").alias("docs"), F.count(F.lit(1)).alias("unopened")
+    )
+    return closed.unionByName(left)

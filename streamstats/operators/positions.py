@@ -38,6 +38,15 @@ def resume_after(records: DataFrame, commits: DataFrame, group: str, topic: str)
     return kept.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
+def commit_after(written: DataFrame, group: str) -> DataFrame:
+    """New commits for ``group`` once ``written`` records are safely stored:
+    per topic partition, the offset after the last one written."""
+    return written.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
+        F.lit(None).cast("string").alias("metadata"), F.current_timestamp().alias("committed_at"),
+    )
+
+
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and committed topic partition: position, stored end offset and unread records.
 

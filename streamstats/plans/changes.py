@@ -4,9 +4,12 @@ counts, their wire messages, lateness, and the document view of events."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamstats.operators import changes, documents, lateness, messages, records
-from streamstats.session import configure
+from streamstats.session import configure, run_dir
+from streamstats.sinks.index import DocumentIndex
+from streamstats.sinks.outputs import read_outputs, write_split
 from streamstats.sources.tables import read_table
 
 TABLE = "change_records"
@@ -118,8 +121,12 @@ def malformed_document_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record marked good or dead, with the reason for dead letters."""
-    return documents.split_dead_letters(_changes(spark, data_dir))
+    """Every record marked good or dead, with the reason for dead letters. Good
+    records go to a main output and dead letters to a side output; the result
+    is both outputs read back."""
+    split = documents.split_dead_letters(_changes(spark, data_dir))
+    main, side = write_split(split, F.col("dead"), run_dir(spark, "dead_letter_split"))
+    return read_outputs(spark, main, side)
 
 
 def repeated_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +145,12 @@ def ingest_batch_accounting(spark: SparkSession, data_dir: str, batch_size: int
 
 
 def change_index_by_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change documents keyed by record position."""
-    return documents.index_by_coordinates(_changes(spark, data_dir))
+    """Change documents keyed by record position, written into an index that is
+    created when absent; loading the same topic again leaves it unchanged."""
+    docs = documents.index_by_coordinates(_changes(spark, data_dir)).withColumn("_order", F.lit(0))
+    index = DocumentIndex(run_dir(spark, "change_index_by_coordinates"), "site.changes", ["_order"])
+    index.upsert(docs, 0)
+    return index.read(spark).select("index", "doc_id", "source")
 
 
 def mapping_inference(spark: SparkSession, data_dir: str) -> DataFrame:

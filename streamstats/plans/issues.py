@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstats.operators import issues
-from streamstats.session import configure
+from streamstats.session import configure, run_dir
+from streamstats.sinks.outputs import read_outputs, write_split
 from streamstats.sources.tables import read_table
 from streamstats.streaming.issue_source import ingest_issue_pages
 
@@ -30,7 +31,9 @@ def issue_page_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_parse_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed element flagged valid or not, with the reason."""
     checked = issues.validate_issues(_pages(spark, data_dir))
-    return checked.select("fetch_id", "position", "valid", "reason")
+    flagged = checked.select("fetch_id", "position", "valid", "reason", F.to_json("element").alias("element"))
+    main, side = write_split(flagged, ~F.col("valid"), run_dir(spark, "issue_parse_validate"))
+    return read_outputs(spark, main, side).select("fetch_id", "position", "valid", "reason")
 
 
 def iso_to_epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamstats.operators import positions
-from streamstats.session import configure
+from streamstats.session import configure, run_dir
 from streamstats.sources.tables import TOPIC_TABLES, read_table
 
 
@@ -20,7 +22,13 @@ def resume_after_commits(spark: SparkSession, data_dir: str, group: str = "index
     """The records of ``topic`` that follow ``group``'s committed positions."""
     configure(spark)
     records = read_table(spark, data_dir, TOPIC_TABLES[topic])
-    return positions.resume_after(records, read_table(spark, data_dir, "offset_commits"), group, topic)
+    commits = read_table(spark, data_dir, "offset_commits")
+    root = run_dir(spark, "resume_after_commits")
+    output = os.path.join(root, "output")
+    positions.resume_after(records, commits, group, topic).write.mode("overwrite").parquet(output)
+    written = spark.read.parquet(output)
+    positions.commit_after(written, group).write.mode("append").parquet(os.path.join(root, "commits"))
+    return written
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

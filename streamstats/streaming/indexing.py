@@ -21,22 +21,27 @@ from streamstats.operators.records import COORDINATES
 from streamstats.operators.rows import keep_where
 from streamstats.session import configure, run_dir
 from streamstats.sinks.index import DocumentIndex
-from streamstats.sources.tables import stream_table
+from streamstats.sources.tables import spread, stream_table
 
 ORDER = ["timestamp", "partition", "offset"]
 
 
 def index_batch(batch: DataFrame, batch_id: int, index: DocumentIndex, dead_root: str, id_path: str = "$.meta.id") -> None:
     """Index one micro-batch of change records by content id."""
+    batch = spread(batch)
     parsed = batch.select(*COORDINATES, "timestamp", "value", J.parse_document(F.col("value")).alias("_doc"))
     shaped = parsed.select(*COORDINATES, "timestamp", "value", F.col("_doc").isNotNull().alias("_is_doc"),
                            J.document_id(F.col("_doc"), id_path).alias("doc_id"))
     reason = dead_letter_reason(F.col("_is_doc"), F.col("doc_id"))
     dead = keep_where(shaped, reason.isNotNull(), [*COORDINATES, "value", reason.alias("reason")])
-    dead.write.mode("overwrite").parquet(os.path.join(dead_root, f"batch={int(batch_id)}"))
     docs = keep_where(shaped, reason.isNull(),
                       ["doc_id", F.col("value").alias("source"), "topic", "partition", "offset", "timestamp"])
-    index.upsert(docs, batch_id)
+    shaped.persist()
+    try:
+        dead.write.mode("overwrite").parquet(os.path.join(dead_root, f"batch={int(batch_id)}"))
+        index.upsert(docs, batch_id)
+    finally:
+        shaped.unpersist()
 
 
 def sync_change_index(spark: SparkSession, data_dir: str, index_name: str = "changes", root: str | None = None,

@@ -199,3 +199,13 @@ def test_mapping_inference(spark, folder, records):
         want[path] = (kind, docs[path])
     got = {r["field"]: (r["type"], r["docs"]) for r in rows_of(changes.mapping_inference(spark, folder))}
     assert got == want
+
+
+def test_mapping_inference_any_depth(spark, folder):
+    from streamstats.operators.documents import infer_mapping
+    from streamstats.sources.tables import read_table
+
+    table = read_table(spark, folder, "change_records")
+    shallow = {r["field"]: (r["type"], r["docs"]) for r in rows_of(infer_mapping(table, levels_per_pass=1))}
+    deep = {r["field"]: (r["type"], r["docs"]) for r in rows_of(infer_mapping(table))}
+    assert shallow == deep

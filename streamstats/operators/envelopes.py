@@ -105,3 +105,8 @@ def declared_fields(envelopes: DataFrame, schema_col: str = "schema") -> DataFra
         F.try_variant_get("_f", "$.type", "string").alias("type"),
         F.coalesce(F.try_variant_get("_f", "$.optional", "boolean"), F.lit(False)).alias("optional"),
     )
+
+
+def decode_json(text: Column) -> Column:
+    """A schemaless JSON message as a variant (null when it is not JSON)."""
+    return J.parse_lenient(text)

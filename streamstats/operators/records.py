@@ -72,3 +72,14 @@ def delivery_report(records: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_timestamp"),
         F.count_distinct("key").alias("keys"),
     )
+
+
+def map_values(records: DataFrame, fn) -> DataFrame:
+    """Records with ``value`` replaced by ``fn(key, value)``, a Column function."""
+    return records.withColumn("value", fn(F.col("key"), F.col("value")))
+
+
+def select_key(records: DataFrame, fn) -> DataFrame:
+    """Records re-keyed by ``fn(key, value)``, a Column function; a later
+    grouping on ``key`` shuffles by the new key."""
+    return records.withColumn("key", fn(F.col("key"), F.col("value")))

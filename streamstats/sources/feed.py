@@ -12,7 +12,7 @@ discarded. The parse is one fold over each file's lines inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TOPIC = "site.changes"
@@ -72,3 +72,15 @@ def capture_records(captures: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
         F.lit(topic).alias("topic"),
         F.col("received_at").alias("timestamp"),
     )
+
+
+def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
+    """Captured feed files on disk as capture rows: ``capture_id`` (a stable hash
+    of the path), ``path``, ``received_at`` (the file's modification time) and
+    ``body`` (the whole file)."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("body"),
+    )
+    return files.select(F.xxhash64("path").alias("capture_id"), "path", "received_at", "body")

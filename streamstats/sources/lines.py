@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstats.operators.envelopes import json_scalar, string_envelope
@@ -30,3 +30,22 @@ def line_records(lines: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
 def json_lines(lines: DataFrame) -> DataFrame:
     """Each line as a schemaless JSON message: the line as a JSON string literal."""
     return lines.select("path", "line_no", json_scalar(strip_carriage_return(F.col("value"))).alias("value"))
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed text files on disk as numbered lines: ``path``, ``line_no``
+    (1-based), ``value`` (without the line feed) and ``modified_at``.
+
+    Each file is read whole, so line numbers are exact; a final line feed does
+    not start an extra empty line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.regexp_replace(F.col("value"), "\\n\\z", "").alias("_text"),
+        (F.col("value") == "").alias("_empty"),
+    )
+    lines = files.where(~F.col("_empty")).select(
+        "path", "modified_at", F.posexplode(F.split(F.col("_text"), "\\n", -1)).alias("_i", "value")
+    )
+    return lines.select("path", (F.col("_i") + 1).cast("long").alias("line_no"), "value", "modified_at")

@@ -120,3 +120,37 @@ def test_jdbc_upsert_creates_evolves_and_replays(spark):
              for r in rows_of(read_jdbc(spark, url, "posts_test", props))}
     assert table[(0, 4)] == (999, "x") and table[(1, 0)] == (7, "y") and table[(0, 0)] == (100, None)
     assert len(table) == 6
+
+
+def test_text_and_capture_files_from_disk(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("first\n\n  third \r\nlast")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("only line\n")
+    from streamstats.sources.lines import read_text_files
+
+    lines = {(os.path.basename(r["path"]), r["line_no"]): r["value"] for r in rows_of(read_text_files(spark, folder))}
+    assert lines == {("a.txt", 1): "first", ("a.txt", 2): "", ("a.txt", 3): "  third \r", ("a.txt", 4): "last",
+                     ("b.txt", 1): "only line"}
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    with open(os.path.join(feed, "capture-1.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write('event: message\ndata: {"a":1}\n\ndata: {"b":\n')
+    from streamstats.sources.feed import read_capture_files
+
+    records = rows_of(capture_records(read_capture_files(spark, feed)))
+    assert [r["value"] for r in records] == ['{"a":1}']
+
+
+def test_map_values_and_select_key(spark):
+    from streamstats.operators.records import map_values, select_key
+
+    df = spark.createDataFrame([("k", '{"server_name":"a.example"}')], "key string, value string")
+    from streamstats.functions import json as J
+
+    mapped = map_values(df, lambda k, v: F.upper(v))
+    keyed = select_key(df, lambda k, v: J.website(v))
+    assert mapped.collect()[0]["value"] == '{"SERVER_NAME":"A.EXAMPLE"}'
+    assert keyed.collect()[0]["key"] == "a.example"

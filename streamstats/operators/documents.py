@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamstats.functions import json as J
-from streamstats.operators.records import COORDINATES, distinct_records
+from streamstats.operators.records import COORDINATES, distinct_copies, distinct_records
 from streamstats.operators.rows import keep_where
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -28,7 +28,7 @@ def parse_documents(records: DataFrame, id_path: str = "$.meta.id", keep: list[s
         F.col("_doc").isNotNull().alias("is_document"),
         J.document_id(F.col("_doc"), id_path).alias("doc_id"),
     )
-    return distinct_records(shaped)
+    return distinct_copies(shaped)
 
 
 def with_document_id(records: DataFrame, id_path: str = "$.meta.id") -> DataFrame:

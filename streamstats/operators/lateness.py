@@ -27,7 +27,7 @@ def with_stream_time(records: DataFrame, block: int = DEFAULT_BLOCK) -> DataFram
     offset in the same topic partition (null for the first record)."""
     scope = ["topic", "partition"]
     blocked = records.withColumn("_block", F.expr(f"offset div {int(block)}"))
-    blocked = blocked.repartition(*scope, "_block").dropDuplicates([*scope, "offset"])
+    blocked = blocked.repartition(*scope, "_block").dropDuplicates([*scope, "_block", "offset"])
     before = Window.partitionBy(*scope, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_within", F.max("timestamp").over(before))
     block_max = blocked.groupBy(*scope, "_block").agg(F.max("timestamp").alias("_block_max"))

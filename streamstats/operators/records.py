@@ -26,6 +26,18 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(COORDINATES)
 
 
+def distinct_copies(rows: DataFrame) -> DataFrame:
+    """One row per record, for rows narrowed to values derived from the record.
+
+    Stored copies carry identical content, so their derived rows are identical
+    too and a whole-row ``distinct`` collapses them; it groups on the columns
+    themselves and so runs as a hash aggregate, where keeping other columns
+    alongside the coordinates would need a sort-based one. Rows must include
+    the coordinates and no variant columns.
+    """
+    return rows.distinct()
+
+
 def list_records(records: DataFrame) -> DataFrame:
     """Every stored row's key, value, partition and offset, copies included."""
     return records.select("key", "value", "partition", "offset")

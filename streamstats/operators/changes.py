@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamstats.functions import json as J
 from streamstats.functions.times import hour_start, window_end, window_start
 from streamstats.operators.records import COORDINATES, distinct_copies
+from streamstats.operators.rows import derive
 
 SERIES_GROUP = "key-to-group"
 
@@ -22,14 +23,14 @@ SERIES_GROUP = "key-to-group"
 def classify_bot(records: DataFrame) -> DataFrame:
     """One row per record with its ``category``: ``bot``, ``non-bot`` or ``parse-error``."""
     parsed = records.select(*COORDINATES, J.parse_lenient(F.col("value")).alias("_json"))
-    return distinct_copies(parsed.select(*COORDINATES, J.bot_label_of(F.col("_json")).alias("category")))
+    return distinct_copies(derive(parsed, [*COORDINATES, J.bot_label_of(F.col("_json")).alias("category")]))
 
 
 def key_by_site(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per record keyed by ``website`` (``server_name`` as text), with its timestamp."""
     keep = [*COORDINATES, "timestamp", *(extra or [])]
     parsed = records.select(*keep, J.parse_lenient(F.col("value")).alias("_json"))
-    return distinct_copies(parsed.select(*keep, J.website_of(F.col("_json")).alias("website")))
+    return distinct_copies(derive(parsed, [*keep, J.website_of(F.col("_json")).alias("website")]))
 
 
 def bot_counts(records: DataFrame) -> DataFrame:
@@ -70,12 +71,12 @@ def bot_counts_by_site(records: DataFrame, seconds: int = 60) -> DataFrame:
     """Records per window, site and bot label: how much of each site's traffic is automated."""
     parsed = records.select(*COORDINATES, "timestamp", J.parse_lenient(F.col("value")).alias("_json"))
     labelled = distinct_copies(
-        parsed.select(
+        derive(parsed, [
             *COORDINATES,
             window_start(F.col("timestamp"), seconds).alias("window_start"),
             J.website_of(F.col("_json")).alias("website"),
             J.bot_label_of(F.col("_json")).alias("category"),
-        )
+        ])
     )
     return labelled.groupBy("window_start", "website", "category").agg(F.count(F.lit(1)).alias("count"))
 
@@ -120,7 +121,7 @@ def count_changelog(records: DataFrame, batch: str = "1 hour") -> DataFrame:
     running sum runs over per-(batch, label) counts, a table of batches x 3 rows.
     """
     parsed = records.select(*COORDINATES, "timestamp", J.parse_lenient(F.col("value")).alias("_json"))
-    labelled = distinct_copies(parsed.select(*COORDINATES, "timestamp", J.bot_label_of(F.col("_json")).alias("category")))
+    labelled = distinct_copies(derive(parsed, [*COORDINATES, "timestamp", J.bot_label_of(F.col("_json")).alias("category")]))
     per_batch = labelled.groupBy(F.window("timestamp", batch).start.alias("batch_start"), "category").agg(
         F.count(F.lit(1)).alias("n")
     )

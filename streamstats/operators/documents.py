@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamstats.functions import json as J
 from streamstats.operators.records import COORDINATES, distinct_copies, distinct_records
-from streamstats.operators.rows import keep_where
+from streamstats.operators.rows import derive, keep_where
 
 ORDER = ["timestamp", "partition", "offset"]
 
@@ -22,12 +22,12 @@ def parse_documents(records: DataFrame, id_path: str = "$.meta.id", keep: list[s
     """Distinct records with ``is_document`` and ``doc_id`` (null without a usable id)."""
     doc = J.parse_document(F.col("value"))
     projected = records.select(*COORDINATES, *(keep or []), doc.alias("_doc"))
-    shaped = projected.select(
+    shaped = derive(projected, [
         *COORDINATES,
         *(keep or []),
         F.col("_doc").isNotNull().alias("is_document"),
         J.document_id(F.col("_doc"), id_path).alias("doc_id"),
-    )
+    ])
     return distinct_copies(shaped)
 
 

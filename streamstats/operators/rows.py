@@ -22,3 +22,14 @@ def keep_where(df: DataFrame, condition: Column, columns: list[Column | str]) ->
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
+def derive(df: DataFrame, columns: list[Column | str]) -> DataFrame:
+    """``df`` projected to ``columns`` in a generator step.
+
+    Filters written later on these columns stop above this step instead of
+    being rewritten into the expressions beneath it, so a column derived from
+    a parsed payload is computed once per row however it is used downstream.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -147,7 +147,7 @@ def _children(path: Column, value: Column) -> Column:
     )
 
 
-def infer_mapping(records: DataFrame, levels_per_pass: int = 8) -> DataFrame:
+def infer_mapping(records: DataFrame) -> DataFrame:
     """Field types of an index inferred from the documents themselves.
 
     Fields are dot-joined paths through nested objects (arrays are leaves).
@@ -155,35 +155,37 @@ def infer_mapping(records: DataFrame, levels_per_pass: int = 8) -> DataFrame:
     long mixed with double, ``mixed`` for other mixes, ``null`` when only null;
     ``docs`` counts the documents holding the path.
 
-    One pipelined plan of generators opens ``levels_per_pass`` levels of
-    nesting; a leaf keeps only its class, so rows stay small. The per-path
-    summary (a few rows per field) is checkpointed together with the number of
-    objects left unopened; only when that is non-zero does another pass go
-    deeper, so any depth is handled exactly.
+    Nesting is opened level by level: each level explodes only the object
+    values of the level above, and keeps a value only where it is an object,
+    so a level holds (path, class) pairs plus the few objects still to open.
+    Levels are persisted while the loop runs and it stops at the first level
+    without objects, so any depth is handled. The per-path summary is
+    checkpointed (it is a few rows per field) before the levels are released.
     """
     from streamstats.session import work_dir
 
     work_dir(records.sparkSession)
-    doc = J.parse_document(F.col("value"))
-    docs = distinct_records(records.select(*COORDINATES, doc.alias("_doc"))).where(F.col("_doc").isNotNull())
-    node = docs.select(F.explode(_children(F.lit(""), F.col("_doc"))).alias("n"))
-    node = node.select(F.substring(F.col("n.path"), 2, 1 << 30).alias("path"), F.col("n.value").alias("value"),
-                       F.lit(None).cast("string").alias("cls"), F.lit(True).alias("open"))
-    summaries = []
+    stored = distinct_copies(records.select(*COORDINATES, "value"))
+    docs = keep_where(stored.select(J.parse_document(F.col("value")).alias("_doc")), F.col("_doc").isNotNull(), ["_doc"])
+    level = _members(docs.select(F.lit("").alias("path"), F.col("_doc").alias("value")))
+    levels = []
     while True:
-        for _ in range(levels_per_pass):
-            node = _open_level(node)
-        summary = _summarize(node).checkpoint()
-        summaries.append(summary)
-        if summary.where(F.col("unopened") > 0).limit(1).count() == 0:
+        level = level.persist()
+        levels.append(level)
+        deeper = _members(level.where(F.col("value").isNotNull()).select("path", "value"))
+        if deeper.limit(1).count() == 0:
             break
-        node = node.where(F.col("open")).checkpoint()
-    merged = summaries[0]
-    for extra in summaries[1:]:
-        merged = merged.unionByName(extra)
+        level = deeper
+    rows = levels[0]
+    for more in levels[1:]:
+        rows = rows.unionByName(more)
     flags = ["boolean", "long", "double", "string", "object", "array"]
-    totals = merged.groupBy("path").agg(*[F.max(c).alias(c) for c in flags], F.sum("docs").alias("docs"))
-    n = sum(F.col(c) for c in flags)
+    summary = rows.groupBy("path").agg(
+        *[F.max((F.col("cls") == c).cast("int")).alias(c) for c in flags], F.count(F.lit(1)).alias("docs")
+    ).checkpoint()
+    for done in levels:
+        done.unpersist()
+    n = sum(F.coalesce(F.col(c), F.lit(0)) for c in flags)
     single = F.coalesce(*[F.when(F.col(c) == 1, F.lit(c)) for c in flags])
     typed = (
         F.when(n == 0, "null")
@@ -191,42 +193,15 @@ def infer_mapping(records: DataFrame, levels_per_pass: int = 8) -> DataFrame:
         .when((n == 2) & (F.col("long") == 1) & (F.col("double") == 1), "double")
         .otherwise("mixed")
     )
-    return totals.select(F.col("path").alias("field"), typed.alias("type"), F.col("docs").cast("long").alias("docs"))
-
-
-def _open_level(node: DataFrame) -> DataFrame:
-    """Open one level: an open object yields itself (closed, class ``object``)
-    and its members (open); any other open value closes with its class."""
-    is_object = F.col("open") & F.schema_of_variant(F.col("value")).startswith("OBJECT")
-    closed = F.struct(
-        F.col("path"),
-        F.lit(None).cast("variant").alias("value"),
-        F.when(F.col("open"), _json_class(F.col("value"))).otherwise(F.col("cls")).alias("cls"),
-        F.lit(False).alias("open"),
-    )
-    members = F.transform(
-        F.map_entries(F.col("value").try_cast("map<string,variant>")),
-        lambda e: F.struct(
-            F.concat(F.col("path"), F.lit("."), e["key"]).alias("path"), e["value"].alias("value"),
-            F.lit(None).cast("string").alias("cls"), F.lit(True).alias("open"),
-        ),
-    )
-    rows = F.when(is_object, F.concat(F.array(closed), members)).otherwise(F.array(closed))
-    return node.select(F.inline(rows))
-
-
-def _summarize(node: DataFrame) -> DataFrame:
-    """Per path: which classes occur, how many documents hold it, and how many
-    object values are still unopened."""
-    flags = ["boolean", "long", "double", "string", "object", "array"]
-    done = node.where(~F.col("open"))
-    pending = node.where(F.col("open"))
-    closed = done.groupBy("path").agg(
-        *[F.max((F.col("cls") == c).cast("int")).alias(c) for c in flags],
-        F.count(F.lit(1)).alias("docs"),
-        F.lit(0).cast("long").alias("unopened"),
-    )
-    left = pending.groupBy("path").agg(
-        *[F.lit(0).alias(c) for c in flags], F.lit(0).cast("long").alias("docs"), F.count(F.lit(1)).alias("unopened")
-    )
-    return closed.unionByName(left)
+    return summary.select(F.col("path").alias("field"), typed.alias("type"), F.col("docs").cast("long").alias("docs"))
+
+
+def _members(objects: DataFrame) -> DataFrame:
+    """One row per member of each object value: its dotted ``path``, its class
+    ``cls``, and its ``value`` only when that is itself an object."""
+    members = objects.select(
+        F.explode(_children(F.col("path"), F.col("value"))).alias("m")
+    ).select(F.substring(F.col("m.path"), 1, 1 << 30).alias("path"), F.col("m.value").alias("value"))
+    classed = members.select(F.regexp_replace("path", "^[.]", "").alias("path"), "value",
+                             _json_class(F.col("value")).alias("cls"))
+    return derive(classed, ["path", "cls", F.when(F.col("cls") == "object", F.col("value")).alias("value")])

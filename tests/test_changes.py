@@ -201,11 +201,11 @@ def test_mapping_inference(spark, folder, records):
     assert got == want
 
 
-def test_mapping_inference_any_depth(spark, folder):
+def test_mapping_inference_ignores_stored_copies(spark, folder):
     from streamstats.operators.documents import infer_mapping
     from streamstats.sources.tables import read_table
 
     table = read_table(spark, folder, "change_records")
-    shallow = {r["field"]: (r["type"], r["docs"]) for r in rows_of(infer_mapping(table, levels_per_pass=1))}
+    doubled = {r["field"]: (r["type"], r["docs"]) for r in rows_of(infer_mapping(table.union(table)))}
     deep = {r["field"]: (r["type"], r["docs"]) for r in rows_of(infer_mapping(table))}
-    assert shallow == deep
+    assert doubled == deep

@@ -80,7 +80,6 @@ def test_watermark_counts_are_more_lenient(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landing")
     _arrival_batches(folder, 4)
     configure(spark)
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     rows = stats.watermark_site_counts(spark, folder, os.path.join(scratch_dir, "wm"), seconds=10)
     got = {(r["window_start"].replace(tzinfo=UTC) - T0).seconds: r["count"] for r in rows_of(rows)}
     assert got[0] >= 2 and got[10] == 3 and got[20] == 1

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamstats.session import work_dir
 from streamstats.sinks.small import broadcast_if_small
 
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition id above bit 33, row index below
@@ -21,6 +22,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id: partition id above bit 33, row
 def ordered_positions(df: DataFrame, group: list[str], order: list[str], name: str = "k") -> DataFrame:
     """``df`` with ``name``: the 0-based position of each row within its group,
     by ``order`` ascending. ``group`` + ``order`` must identify a row."""
+    work_dir(df.sparkSession)
     ranged = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     ids = ranged.withColumn("_id", F.monotonically_increasing_id())
     # Cut lineage so that the range bounds and row ids are fixed for both uses below.

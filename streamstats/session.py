@@ -37,13 +37,13 @@ def work_dir(spark: SparkSession) -> str:
     folder under the system temporary directory and record it in the session.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if not folder and not context_dir:
         folder = tempfile.mkdtemp(prefix="streamstats-")
         spark.conf.set("spark.checkpoint.dir", folder)
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return folder or os.path.dirname(context_dir)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

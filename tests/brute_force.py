@@ -4,11 +4,16 @@ row by row on small tables. Written independently of the library."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import json
 import re
 
 JSON_SPACE = " \t\n\r"
-_DECODER = json.JSONDecoder(parse_constant=lambda name: (_ for _ in ()).throw(ValueError(name)))
+# Fractions keep their literal value (as Decimal); numbers render as normalized decimals,
+# the way Spark's variant shows them.
+_DECODER = json.JSONDecoder(
+    parse_float=decimal.Decimal, parse_constant=lambda name: (_ for _ in ()).throw(ValueError(name))
+)
 INVALID = object()
 
 
@@ -56,6 +61,8 @@ def label(text) -> str:
 
 
 def _json_text(value) -> str:
+    if isinstance(value, decimal.Decimal):
+        return format(value.normalize(), "f")
     return json.dumps(value)
 
 
@@ -83,7 +90,7 @@ def document_id(text):
     ident = meta["id"]
     if isinstance(ident, str):
         return ident or None
-    if isinstance(ident, (bool, int, float)):
+    if isinstance(ident, (bool, int, float, decimal.Decimal)):
         return _json_text(ident)
     return None
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import decimal
 
 import pytest
 
@@ -171,7 +172,7 @@ def test_mapping_inference(spark, folder, records):
                 classes[path].add("boolean")
             elif isinstance(v, int):
                 classes[path].add("long" if -(2**63) <= v < 2**63 else "double")
-            elif isinstance(v, float):
+            elif isinstance(v, (float, decimal.Decimal)):
                 classes[path].add("double")
             elif isinstance(v, str):
                 classes[path].add("string")

@@ -154,3 +154,19 @@ def test_map_values_and_select_key(spark):
     keyed = select_key(df, lambda k, v: J.website(v))
     assert mapped.collect()[0]["value"] == '{"SERVER_NAME":"A.EXAMPLE"}'
     assert keyed.collect()[0]["key"] == "a.example"
+
+
+def test_index_compaction_keeps_the_same_documents(spark, scratch_dir):
+    t0 = dt.datetime(2026, 5, 4, tzinfo=UTC)
+    schema = "doc_id string, source string, timestamp timestamp, partition int, offset long"
+    merged = DocumentIndex(scratch_dir, "merged", ["timestamp", "partition", "offset"], compact_every=1000)
+    compacted = DocumentIndex(scratch_dir, "compacted", ["timestamp", "partition", "offset"], compact_every=2)
+    for batch in range(5):
+        rows = [(f"d{(batch * 3 + i) % 7}", f"s{batch}-{i}", t0 + dt.timedelta(seconds=batch), 0, batch * 10 + i)
+                for i in range(4)]
+        df = spark.createDataFrame(rows, schema)
+        assert merged.upsert(df, batch) and compacted.upsert(df, batch)
+        assert not compacted.upsert(df, batch)
+    a = {r["doc_id"]: r["source"] for r in rows_of(merged.read(spark))}
+    b = {r["doc_id"]: r["source"] for r in rows_of(compacted.read(spark))}
+    assert a == b and len(a) == 7

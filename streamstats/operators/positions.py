@@ -47,25 +47,38 @@ def commit_after(written: DataFrame, group: str) -> DataFrame:
     )
 
 
-def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
+def consumer_lag(commits: DataFrame, records: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Per group and committed topic partition: position, stored end offset and unread records.
 
-    ``records`` holds the coordinates of every stored topic. The positions
-    (groups x partitions rows) are broadcast after a size check; each distinct
-    record then meets only the positions of its own partition.
+    ``records`` holds the coordinates of every stored topic. Unread records are
+    counted without pairing every record with every group: offsets are cut into
+    blocks, whole blocks after a position are counted from a table of
+    per-block counts (records / ``block`` rows), and only the records of the
+    block holding a position are compared with it.
     """
     positions = committed_positions(commits).select(*PLACE, F.col("committed_offset").alias("position"))
-    stored = distinct_records(records.select("topic", "partition", "offset"))
+    positions = positions.withColumn("_block", F.expr(f"position div {int(block)}"))
+    stored = distinct_records(records.select("topic", "partition", "offset")).withColumn(
+        "_block", F.expr(f"offset div {int(block)}")
+    )
+    per_block = stored.groupBy("topic", "partition", "_block").agg(F.count(F.lit(1)).alias("_n"))
     ends = stored.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    small = broadcast_if_small(positions)
-    unread = (
-        stored.join(small, ["topic", "partition"])
+    later = (
+        positions.join(per_block.withColumnRenamed("_block", "_b"), ["topic", "partition"])
+        .where(F.col("_b") > F.col("_block"))
+        .groupBy(*PLACE)
+        .agg(F.sum("_n").alias("_later"))
+    )
+    edge = (
+        stored.join(broadcast_if_small(positions), ["topic", "partition", "_block"])
         .where(F.col("offset") >= F.col("position"))
         .groupBy(*PLACE)
-        .agg(F.count(F.lit(1)).alias("unread"))
+        .agg(F.count(F.lit(1)).alias("_edge"))
     )
+    unread = F.coalesce(F.col("_later"), F.lit(0)) + F.coalesce(F.col("_edge"), F.lit(0))
     return (
         positions.join(ends, ["topic", "partition"], "left")
-        .join(unread, PLACE, "left")
-        .select(*PLACE, "position", "end_offset", F.coalesce("unread", F.lit(0)).cast("long").alias("unread"))
+        .join(later, PLACE, "left")
+        .join(edge, PLACE, "left")
+        .select(*PLACE, "position", "end_offset", unread.cast("long").alias("unread"))
     )

@@ -64,7 +64,7 @@ def keyed_publish(records: DataFrame, partitions: int = 3) -> DataFrame:
 
     Unkeyed records are left out; key and value are unchanged.
     """
-    keyed = distinct_records(records.select(*COORDINATES, "key", "value")).where(F.col("key").isNotNull())
+    keyed = distinct_copies(records.select(*COORDINATES, "key", "value")).where(F.col("key").isNotNull())
     return keyed.select("key", "value", key_partition(F.col("key"), partitions).alias("partition"))
 
 

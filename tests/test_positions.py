@@ -61,3 +61,15 @@ def test_routing_and_audit(spark, small_dir):
             assert row["records"] == len({r["offset"] for r in rows})
             assert (row["first_offset"], row["last_offset"]) == (min(r["offset"] for r in rows), max(r["offset"] for r in rows))
             assert row["keys"] == len({r["key"] for r in rows if r["key"] is not None})
+
+
+def test_lag_with_small_blocks_matches(spark, small_dir):
+    from streamstats.operators.positions import consumer_lag
+    from streamstats.sources.tables import read_table
+
+    commits = read_table(spark, small_dir, "offset_commits")
+    stored = read_table(spark, small_dir, "change_records").select("topic", "partition", "offset").unionByName(
+        read_table(spark, small_dir, "post_records").select("topic", "partition", "offset"))
+    coarse = sorted(map(str, rows_of(consumer_lag(commits, stored))))
+    fine = sorted(map(str, rows_of(consumer_lag(commits, stored, block=7))))
+    assert coarse == fine

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamstats.functions import json as J
-from streamstats.functions.times import hour_start, window_end, window_start
+from streamstats.functions.times import hour_start, window_start
 from streamstats.operators.records import COORDINATES, distinct_copies
 from streamstats.operators.rows import derive
 
@@ -128,18 +128,3 @@ def count_changelog(records: DataFrame, batch: str = "1 hour") -> DataFrame:
     running = Window.partitionBy("category").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
     return per_batch.select("batch_start", "category", F.sum("n").over(running).alias("total"))
 
-
-__all__ = [
-    "SERIES_GROUP",
-    "bot_counts",
-    "bot_counts_by_site",
-    "classify_bot",
-    "count_changelog",
-    "distinct_sites_per_hour",
-    "event_counts",
-    "key_by_site",
-    "site_count_quantiles",
-    "site_counts",
-    "top_sites_per_hour",
-    "window_end",
-]

@@ -8,8 +8,10 @@ A plain running maximum over a whole topic partition would run in one task per
 partition. Instead offsets are cut into blocks: each block's maximum is taken,
 prefix maxima over those few block rows give the stream time at the start of a
 block, and a running maximum inside each block (a window per block) finishes
-the job. The records shuffle once, by (topic, partition, block), which also
-serves the de-duplication of stored copies and the join with the block table.
+the job. Stored copies are collapsed first by a hash aggregate that combines
+them map-side, so even a record stored a huge number of times never gathers
+in one task; the narrow rows then shuffle once by (topic, partition, block),
+which serves both windows and the join with the block table.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamstats.functions.times import window_end, window_start
+from streamstats.operators.records import distinct_copies
 
 DEFAULT_BLOCK = 1 << 16
 
@@ -26,8 +29,9 @@ def with_stream_time(records: DataFrame, block: int = DEFAULT_BLOCK) -> DataFram
     """Distinct records with ``stream_time``: the largest timestamp at a lower
     offset in the same topic partition (null for the first record)."""
     scope = ["topic", "partition"]
-    blocked = records.withColumn("_block", F.expr(f"offset div {int(block)}"))
-    blocked = blocked.repartition(*scope, "_block").dropDuplicates([*scope, "_block", "offset"])
+    extra = [c for c in records.columns if c not in (*scope, "offset", "timestamp")]
+    narrow = distinct_copies(records.select(*scope, "offset", "timestamp", *extra))
+    blocked = narrow.withColumn("_block", F.expr(f"offset div {int(block)}")).repartition(*scope, "_block")
     before = Window.partitionBy(*scope, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_within", F.max("timestamp").over(before))
     block_max = blocked.groupBy(*scope, "_block").agg(F.max("timestamp").alias("_block_max"))

@@ -125,8 +125,8 @@ def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     records go to a main output and dead letters to a side output; the result
     is both outputs read back."""
     split = documents.split_dead_letters(_changes(spark, data_dir))
-    main, side = write_split(split, F.col("dead"), run_dir(spark, "dead_letter_split"))
-    return read_outputs(spark, main, side)
+    folder = write_split(split, F.col("dead"), run_dir(spark, "dead_letter_split"))
+    return read_outputs(spark, folder)
 
 
 def repeated_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:

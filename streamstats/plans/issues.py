@@ -32,8 +32,8 @@ def issue_parse_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed element flagged valid or not, with the reason."""
     checked = issues.validate_issues(_pages(spark, data_dir))
     flagged = checked.select("fetch_id", "position", "valid", "reason", F.to_json("element").alias("element"))
-    main, side = write_split(flagged, ~F.col("valid"), run_dir(spark, "issue_parse_validate"))
-    return read_outputs(spark, main, side).select("fetch_id", "position", "valid", "reason")
+    folder = write_split(flagged, ~F.col("valid"), run_dir(spark, "issue_parse_validate"))
+    return read_outputs(spark, folder).select("fetch_id", "position", "valid", "reason")
 
 
 def iso_to_epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,6 +192,17 @@ def latest_versions(pages: DataFrame) -> DataFrame:
     )
 
 
+def daily_activity(pages: DataFrame) -> DataFrame:
+    """Per repository and UTC day of update: distinct issues and pull requests
+    updated that day, counted over the valid issue versions seen in responses."""
+    versions = valid_issues(pages).select(*ISSUE_KEY, "updated_ms", "is_pull_request").distinct()
+    days = versions.withColumn("day", F.to_date(F.timestamp_millis("updated_ms")))
+    return days.groupBy(*REPOSITORY, "day").agg(
+        F.count_distinct(F.when(~F.col("is_pull_request"), F.col("number"))).alias("issues_updated"),
+        F.count_distinct(F.when(F.col("is_pull_request"), F.col("number"))).alias("pull_requests_updated"),
+    )
+
+
 def paginate(pages: DataFrame, batch_size: int = MAX_BATCH) -> DataFrame:
     """Each repository's current issues in (updated_at, number) order, laid out
     in 1-based pages of ``batch_size`` with 1-based slots."""

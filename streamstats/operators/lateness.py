@@ -55,6 +55,16 @@ def drop_late(records: DataFrame, seconds: int = 10, block: int = DEFAULT_BLOCK)
     return mark_late(records, seconds, block).where(~F.col("late")).drop("late", "stream_time", "window_end")
 
 
+def late_share(records: DataFrame, seconds: int = 60, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per topic partition and UTC hour of record time: records, records a
+    zero-grace count would drop, and their share; a guide for choosing grace."""
+    marked = mark_late(records.select("topic", "partition", "offset", "timestamp"), seconds, block)
+    per_hour = marked.groupBy("topic", "partition", F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("late").alias("late")
+    )
+    return per_hour.withColumn("late_share", F.col("late") / F.col("records"))
+
+
 def late_records(records: DataFrame, seconds: int = 60, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Records a zero-grace count would drop, with the stream time that closed their window."""
     late = mark_late(records.select("topic", "partition", "offset", "timestamp"), seconds, block).where(F.col("late"))

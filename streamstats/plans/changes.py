@@ -100,6 +100,12 @@ def late_records(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataF
     return lateness.late_records(_changes(spark, data_dir, parse_heavy=False), seconds)
 
 
+def late_share_by_partition_hour(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Per topic partition and hour: records, records a zero-grace window count
+    would drop, and the late share."""
+    return lateness.late_share(_changes(spark, data_dir, parse_heavy=False), seconds)
+
+
 def change_replay_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly-once copy of the change topic: one row per position."""
     return records.distinct_records(_changes(spark, data_dir, parse_heavy=False))

@@ -56,6 +56,11 @@ def issue_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.latest_versions(_pages(spark, data_dir))
 
 
+def repository_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues and pull requests updated per repository and day."""
+    return issues.daily_activity(_pages(spark, data_dir))
+
+
 def issue_pagination(spark: SparkSession, data_dir: str, batch_size: int = 100) -> DataFrame:
     """Current issues laid out in update order into numbered pages."""
     return issues.paginate(_pages(spark, data_dir), batch_size)

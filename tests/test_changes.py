@@ -210,3 +210,15 @@ def test_mapping_inference_ignores_stored_copies(spark, folder):
     doubled = {r["field"]: (r["type"], r["docs"]) for r in rows_of(infer_mapping(table.union(table)))}
     deep = {r["field"]: (r["type"], r["docs"]) for r in rows_of(infer_mapping(table))}
     assert doubled == deep
+
+
+def test_late_share(spark, folder, records):
+    flags = B.late_flags(records, 60)
+    cells = collections.defaultdict(lambda: [0, 0])
+    for r in records:
+        key = (r["topic"], r["partition"], r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None))
+        cells[key][0] += 1
+        cells[key][1] += int(flags[(r["topic"], r["partition"], r["offset"])][0])
+    got = {(r["topic"], r["partition"], r["hour_start"].replace(tzinfo=None)): (r["records"], r["late"], r["late_share"])
+           for r in rows_of(changes.late_share_by_partition_hour(spark, folder))}
+    assert got == {k: (n, late, late / n) for k, (n, late) in cells.items()}

@@ -269,3 +269,16 @@ def test_later_instant_wins(spark):
     df = spark.createDataFrame([(a, b), (b, a)], "a timestamp, b timestamp")
     got = [r[0].replace(tzinfo=UTC) for r in df.select(F.greatest("a", "b")).collect()]
     assert got == [b, b]
+
+
+def test_daily_activity(spark, folder, pages):
+    seen = set()
+    for p, _, e in _valid(pages):
+        seen.add((p["owner"], p["repository"], e["number"], B.iso_millis(e["updated_at"]), isinstance(e.get("pull_request"), dict)))
+    cells = collections.defaultdict(lambda: (set(), set()))
+    for owner, repo, number, ms, is_pr in seen:
+        day = dt.datetime.fromtimestamp(ms / 1000, UTC).date()
+        cells[(owner, repo, day)][1 if is_pr else 0].add(number)
+    got = {(r["owner"], r["repository"], r["day"]): (r["issues_updated"], r["pull_requests_updated"])
+           for r in rows_of(issues.repository_daily_activity(spark, folder))}
+    assert got == {k: (len(a), len(b)) for k, (a, b) in cells.items()}

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamstats.functions import json as J
 from streamstats.functions.times import iso_millis
-from streamstats.operators.ranking import ordered_positions
+from streamstats.operators.ranking import ordered_positions, running_max
 from streamstats.operators.rows import keep_where
 
 PAGE_COLUMNS = ["fetch_id", "owner", "repository", "since", "page", "fetched_at"]
@@ -260,26 +260,24 @@ def replay_cursors(pages: DataFrame, start: str | dt.datetime, batch_size: int =
 
     The cursor starts at (``start``, page 1). A full page adds one to the page;
     any other page resets it to 1 and moves ``since`` one second past its newest
-    valid update, if it has one. Both parts are running aggregates: ``since``
-    is the last such move so far, and the page counts full pages since the last
-    short one. Windows run over page rows (one per request), not over issues.
+    valid update, if it has one. Both parts are running maxima in fetch order:
+    ``since`` comes from the latest move so far, and the page counts full pages
+    since the latest short one. Fetch order is a dense position from a range-
+    partitioned sort and the maxima are taken block-wise, so a repository with
+    most of the responses still spreads over many tasks.
     """
     size = check_batch_size(batch_size)
     origin = F.lit(check_since(start))
-    rows = _page_summaries(pages)
-    order = Window.partitionBy(*REPOSITORY).orderBy("fetched_at", "fetch_id")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = ordered_positions(_page_summaries(pages), REPOSITORY, ["fetched_at", "fetch_id"], name="_i")
     short = F.col("n_items") != size
-    moved = F.when(short & F.col("newest").isNotNull(), F.col("newest") + F.expr("INTERVAL 1 SECOND"))
-    step = rows.withColumn("_i", F.row_number().over(order)).withColumn(
-        "_last_short", F.max(F.when(short, F.col("_i"))).over(so_far)
-    )
-    step = step.withColumn("_moved", moved)
-    return step.select(
+    moved = F.when(short & F.col("newest").isNotNull(),
+                   F.struct(F.col("_i"), (F.col("newest") + F.expr("INTERVAL 1 SECOND")).alias("since")))
+    maxima = running_max(rows, REPOSITORY, "_i", {"_last_short": F.when(short, F.col("_i")), "_last_move": moved})
+    return maxima.select(
         "fetch_id",
         *REPOSITORY,
-        F.coalesce(F.last("_moved", ignorenulls=True).over(so_far), origin).alias("since"),
-        F.when(short, F.lit(1)).otherwise(F.col("_i") - F.coalesce(F.col("_last_short"), F.lit(0)) + 1).cast("int").alias(
+        F.coalesce(F.col("_last_move.since"), origin).alias("since"),
+        F.when(short, F.lit(1)).otherwise(F.col("_i") - F.coalesce(F.col("_last_short"), F.lit(-1)) + 1).cast("int").alias(
             "next_page"
         ),
     )

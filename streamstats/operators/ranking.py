@@ -10,7 +10,7 @@ the same group, taken from a table of at most partitions + groups rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamstats.session import work_dir
@@ -36,3 +36,31 @@ def ordered_positions(df: DataFrame, group: list[str], order: list[str], name: s
     joined = ids.join(broadcast_if_small(spans), ["_pid", *group])
     position = F.col("_local") - F.col("_first") + F.col("_before")
     return joined.withColumn(name, position).drop("_id", "_pid", "_local", "_first", "_before")
+
+
+def running_max(df: DataFrame, group: list[str], position: str, values: dict[str, Column],
+                block: int = 1 << 16) -> DataFrame:
+    """``df`` with, for each name in ``values``, the maximum of that column over
+    the rows of the same group at or before this row's ``position``.
+
+    ``position`` is a dense 0-based index within the group (see
+    :func:`ordered_positions`). Positions are cut into blocks: a window per
+    (group, block) gives the maximum inside the block, a window over the small
+    table of block maxima gives the maximum of all earlier blocks, and a join
+    combines the two; no group is gathered whole into one task.
+    """
+    names = list(values)
+    blocked = df.select("*", *[col.alias(f"_v_{n}") for n, col in values.items()]).withColumn(
+        "_blk", F.expr(f"{position} div {int(block)}")
+    ).repartition(*group, "_blk")
+    inside = Window.partitionBy(*group, "_blk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    within = blocked.select("*", *[F.max(f"_v_{n}").over(inside).alias(f"_in_{n}") for n in names])
+    per_block = blocked.groupBy(*group, "_blk").agg(*[F.max(f"_v_{n}").alias(f"_bm_{n}") for n in names])
+    earlier = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_block.select(*group, "_blk", *[F.max(f"_bm_{n}").over(earlier).alias(f"_pre_{n}") for n in names])
+    joined = within.join(prefix, [*group, "_blk"])
+    out = joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.greatest(F.col(f"_in_{n}"), F.col(f"_pre_{n}")).alias(n) for n in names],
+    )
+    return out

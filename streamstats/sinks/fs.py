@@ -26,16 +26,31 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file atomically: write aside, then rename over."""
+    """Write a small control file: written aside, then renamed into place, so a
+    reader sees either no file or the whole file. The path must be new."""
     fs, hpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, hpath):
+        raise OSError(f"could not publish {path}")
+
+
+def publish_version(spark: SparkSession, folder: str, version: int, text: str) -> None:
+    """Publish version ``version`` of a control record as its own immutable file
+    (``_v<version>``); earlier versions stay, so there is never a moment
+    without a published version. Republishing a version keeps the first."""
+    path = f"{folder.rstrip('/')}/_v{int(version) + 1:020d}"
+    if not exists(spark, path):
+        write_text(spark, path, text)
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Text of the highest published version under ``folder``, or None."""
+    names = sorted(n for n in list_names(spark, folder) if n.startswith("_v") and not n.endswith(".tmp"))
+    return read_text(spark, f"{folder.rstrip('/')}/{names[-1]}") if names else None
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -4,9 +4,9 @@ Merge on read. Each batch writes only its own documents, reduced to the
 latest per id, as a delta (``<root>/<index>/delta/batch=<id>``); a read folds
 the published deltas into the current base (for each id the document with the
 largest order key wins, a partial aggregate); every ``compact_every`` batches
-the fold is written as a new base (``base-<id>``). A small manifest
-(``_current``) names the base and the last published batch and is replaced
-atomically, last. A batch id at or below the published one is a replay and
+the fold is written as a new base (``base-<id>``). A small manifest names the base and the last published
+batch; each batch publishes a new, immutable manifest file last, and readers
+take the newest, so there is always a complete published state. A batch id at or below the published one is a replay and
 changes nothing; a delta written but not yet published is ignored by readers
 and rewritten by the replay, so a crash between the write and the stream's
 commit replays into the same index state. Writes cost the size of the batch;
@@ -33,11 +33,11 @@ class DocumentIndex:
         self.name = name
         self.order = order
         self.compact_every = compact_every
-        self._manifest = os.path.join(self.root, "_current")
+        self._manifests = os.path.join(self.root, "_manifest")
         self._deltas = os.path.join(self.root, "delta")
 
     def manifest(self, spark: SparkSession) -> dict | None:
-        text = fs.read_text(spark, self._manifest)
+        text = fs.latest_version(spark, self._manifests)
         return json.loads(text) if text else None
 
     def published(self, spark: SparkSession) -> int | None:
@@ -52,7 +52,7 @@ class DocumentIndex:
             self._publish(spark, {"base": "base--1", "base_batch": -1, "last_batch": -1})
 
     def _publish(self, spark: SparkSession, state: dict) -> None:
-        fs.write_text(spark, self._manifest, json.dumps(state))
+        fs.publish_version(spark, self._manifests, state["last_batch"], json.dumps(state))
 
     def _fold(self, spark: SparkSession, state: dict, upto: int) -> DataFrame:
         base = spark.read.parquet(os.path.join(self.root, state["base"]))

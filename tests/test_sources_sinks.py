@@ -170,3 +170,42 @@ def test_index_compaction_keeps_the_same_documents(spark, scratch_dir):
     a = {r["doc_id"]: r["source"] for r in rows_of(merged.read(spark))}
     b = {r["doc_id"]: r["source"] for r in rows_of(compacted.read(spark))}
     assert a == b and len(a) == 7
+
+
+def test_index_crash_between_write_and_publish_replays_cleanly(spark, scratch_dir):
+    t0 = dt.datetime(2026, 5, 4, tzinfo=UTC)
+    schema = "doc_id string, source string, timestamp timestamp, partition int, offset long"
+    index = DocumentIndex(scratch_dir, "docs", ["timestamp", "partition", "offset"])
+    index.upsert(spark.createDataFrame([("a", "a1", t0, 0, 1)], schema), 0)
+    second = spark.createDataFrame([("a", "a2", t0 + dt.timedelta(seconds=1), 0, 2), ("b", "b1", t0, 0, 3)], schema)
+    original = index._publish
+
+    def crash(*_):
+        raise RuntimeError("simulated crash before publishing")
+
+    index._publish = crash
+    try:
+        index.upsert(second, 1)
+    except RuntimeError:
+        pass
+    index._publish = original
+    assert {r["doc_id"]: r["source"] for r in rows_of(index.read(spark))} == {"a": "a1"}
+    assert index.upsert(second, 1)
+    assert {r["doc_id"]: r["source"] for r in rows_of(index.read(spark))} == {"a": "a2", "b": "b1"}
+
+
+def test_read_topic_from_archive(spark, scratch_dir):
+    from streamstats.sources.topics import read_topic
+
+    rows = spark.createDataFrame([(None, f"v{i}", "t", None) for i in range(6)] + [(None, "x", "other", None)],
+                                 "key string, value string, topic string, timestamp timestamp")
+    path = os.path.join(scratch_dir, "topic")
+    archive = TopicArchive(path, partitions=2)
+    archive.write_batch(rows, 0, F.lit(0), ["value"])
+    batch = rows_of(read_topic(spark, "t", archive=path))
+    assert sorted(r["value"] for r in batch) == [f"v{i}" for i in range(6)]
+    stream = read_topic(spark, "t", archive=path, streaming=True)
+    query = stream.writeStream.format("memory").queryName("topic_replay").trigger(availableNow=True).start()
+    query.awaitTermination()
+    streamed = rows_of(spark.table("topic_replay"))
+    assert sorted(r["value"] for r in streamed) == [f"v{i}" for i in range(6)]

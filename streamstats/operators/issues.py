@@ -76,7 +76,7 @@ def _instant(e: Column, path: str) -> Column:
     return iso_millis(J.as_text(J.field(e, path))).isNotNull() & _string(e, path)
 
 
-def _checks(e: Column) -> list[tuple[Column, str]]:
+def _rules(e: Column) -> list[tuple[Column, str]]:
     pr = J.field(e, "$.pull_request")
     pr_ok = pr.isNull() | J.is_kind(pr, "null") | (
         J.is_kind(pr, "object") & _string(e, "$.pull_request.url") & _string(e, "$.pull_request.html_url")
@@ -101,7 +101,7 @@ def _checks(e: Column) -> list[tuple[Column, str]]:
 
 def invalid_reason(element: Column) -> Column:
     """The first rule a candidate issue breaks, or null when it is valid."""
-    return F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(msg)) for ok, msg in _checks(element)])
+    return F.coalesce(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(msg)) for ok, msg in _rules(element)])
 
 
 def validate_issues(pages: DataFrame) -> DataFrame:

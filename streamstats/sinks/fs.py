@@ -17,6 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """Total length in bytes of the given files."""
+    total = 0
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        total += int(fs.getFileStatus(hpath).getLen())
+    return total
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is absent)."""
     fs, hpath = _fs(spark, path)

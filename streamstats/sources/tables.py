@@ -104,12 +104,20 @@ def read_table(spark: SparkSession, folder: str, name: str, parse_heavy: bool =
     return spread(df) if parse_heavy else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the session's default parallelism in partitions."""
+def spread(df: DataFrame, bytes_per_task: int = 128 * 1024) -> DataFrame:
+    """``df`` spread round-robin when its scan has fewer splits than the session's
+    parallelism: one task per ``bytes_per_task`` of stored (compressed) input, at
+    most the parallelism, so a small input is not cut into thousands of tasks."""
+    from streamstats.sinks import fs
+
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= target:
+        return df
+    files = df.inputFiles()
+    wanted = target if not files else -(-fs.total_size(df.sparkSession, files) // bytes_per_task)
+    wanted = min(target, wanted)
+    return df.repartition(wanted) if wanted > current else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:

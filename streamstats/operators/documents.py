@@ -159,12 +159,10 @@ def infer_mapping(records: DataFrame) -> DataFrame:
     values of the level above, and keeps a value only where it is an object,
     so a level holds (path, class) pairs plus the few objects still to open.
     Levels are persisted while the loop runs and it stops at the first level
-    without objects, so any depth is handled. The per-path summary is
-    checkpointed (it is a few rows per field) before the levels are released.
+    without objects, so any depth is handled. The per-path summary (a few rows
+    per field) is materialized before the levels are released; if it is lost it
+    is recomputed from the source.
     """
-    from streamstats.session import work_dir
-
-    work_dir(records.sparkSession)
     stored = distinct_copies(records.select(*COORDINATES, "value"))
     docs = keep_where(stored.select(J.parse_document(F.col("value")).alias("_doc")), F.col("_doc").isNotNull(), ["_doc"])
     level = _members(docs.select(F.lit("").alias("path"), F.col("_doc").alias("value")))
@@ -182,7 +180,8 @@ def infer_mapping(records: DataFrame) -> DataFrame:
     flags = ["boolean", "long", "double", "string", "object", "array"]
     summary = rows.groupBy("path").agg(
         *[F.max((F.col("cls") == c).cast("int")).alias(c) for c in flags], F.count(F.lit(1)).alias("docs")
-    ).checkpoint()
+    ).persist()
+    summary.count()
     for done in levels:
         done.unpersist()
     n = sum(F.coalesce(F.col(c), F.lit(0)) for c in flags)

@@ -39,8 +39,8 @@ def with_document_id(records: DataFrame, id_path: str = "$.meta.id") -> DataFram
 
 def drop_malformed(records: DataFrame) -> DataFrame:
     """Distinct records whose value is exactly one JSON object, value unchanged."""
-    kept = records.select(*COORDINATES, "value").where(J.parse_document(F.col("value")).isNotNull())
-    return distinct_records(kept)
+    parsed = records.select(*COORDINATES, "value", J.parse_document(F.col("value")).alias("_doc"))
+    return distinct_records(keep_where(parsed, F.col("_doc").isNotNull(), [*COORDINATES, "value"]))
 
 
 def dead_letter_reason(is_document: Column, doc_id: Column) -> Column:

@@ -34,6 +34,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     changes.document_id_extract, changes.top_sites_per_hour, changes.repeated_document_ids,
     changes.index_document_counts, changes.distinct_sites_per_hour_approx,
     issues.issue_latest_versions, posts.envelope_unwrap, posts.retweet_term_filter, posts.index_by_record_key,
+    changes.bot_counts, changes.site_minute_counts, changes.bot_counts_by_site_minute, changes.count_changelog,
+    changes.malformed_document_drop, changes.ingest_batch_accounting,
+    posts.keyword_track_filter, posts.friends_range_filter, posts.language_filter, posts.post_schema_union,
+    issues.issue_page_explode, issues.iso_to_epoch_millis, issues.cursor_clamp, issues.issue_since_filter,
+    issues.issue_high_water, issues.issue_next_cursor, issues.repository_daily_activity,
 ])
 def test_filters_never_parse_json(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -31,19 +32,20 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, state and written tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; every executor must be
-    able to read it, so it is never a machine-local default. Only when the
-    setting is absent (a local session, as in tests) does this pick a fresh
-    folder under the system temporary directory and record it in the session.
+    The cluster names it in ``spark.checkpoint.dir``; every executor must be able to read
+    it. A session whose tasks run inside its own process can do without the setting and
+    gets a fresh temporary folder; any other one without it is refused.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    context_dir = spark.sparkContext.getCheckpointDir()
-    if not folder and not context_dir:
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (os.path.dirname(current) if current else None)
+    if not folder:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="streamstats-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if not context_dir:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder or os.path.dirname(context_dir)
+    if not current:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

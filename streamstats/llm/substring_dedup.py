@@ -30,7 +30,7 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join([xxh64_digest(w) for w in words]), dtype=">u8").astype(np.uint64)
+    return np.frombuffer(b"".join(map(xxh64_digest, words)), dtype=">u8").astype(np.uint64)
 
 
 def rolling_hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -103,7 +103,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 1 << 20
             if n.sum():
                 yield pd.DataFrame({
                     "hash": np.concatenate(found).view(np.int64), "doc": np.repeat(batch["doc"].to_numpy(), n),
-                    "_key": np.repeat(batch["_key"].to_numpy(), n), "start": np.repeat(batch["start"].to_numpy(), n),
+                    "stretch": np.repeat(batch["stretch"].to_numpy(), n),
                     "nth": np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)})
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,12 +137,13 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 1 << 20
     shared = grams.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b").select("anchor")
     per_row = grams.join(shared, "anchor", "left_semi").groupBy("_key").agg(F.collect_set("anchor").alias("shared"))
     stretches = stored(own.join(per_row, "_key").mapInPandas(
-        candidates, "_key long, doc long, start int, codes binary"), "passage-candidates")
-    seen = stretches.mapInPandas(windows, "hash long, doc long, _key long, start int, nth int")
+        candidates, "_key long, doc long, start int, codes binary").withColumn(
+        "stretch", F.monotonically_increasing_id()), "passage-candidates")
+    seen = stretches.select("doc", "stretch", "codes").mapInPandas(windows, "hash long, doc long, stretch long, nth int")
     first = seen.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    recurring = seen.join(first.select("hash", "first"), "hash").groupBy("_key", "start").agg(
-        F.sort_array(F.collect_set(F.struct("nth", "first"))).alias("recurring"))
-    found = stored(stretches.join(recurring, ["_key", "start"]).mapInPandas(
+    recurring = seen.join(first.select("hash", "first"), "hash").groupBy("stretch").agg(
+        F.sort_array(F.collect_list(F.struct("nth", "first"))).alias("recurring"))
+    found = stored(stretches.join(recurring, "stretch").mapInPandas(
         passages, "_key long, doc long, start int, first long, n int, codes binary"), "passages")
     home = F.col("first") == F.col("doc")
     indexed = found.agg(F.sum(F.when(home, F.col("n")))).first()[0] or 0

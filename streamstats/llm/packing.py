@@ -2,48 +2,48 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamstats.llm.storage import stored
 
-#: Where a byte-level tokenizer always starts a new token: before a space that a visible character follows.
-WORD_START = re.compile(r"(?= \S)")
-
-KNOWN_WORDS = 400_000
-
+#: How byte-level tokenizers of this kind cut a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path), {}
-
-
-def token_bytes(text: str | None, tokenizer: str, end_id: int = 2) -> bytes:
-    """A text's token ids and ``end_id``, as little-endian unsigned 32-bit numbers.
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a ``tokenizers`` file, for an encoder that fills arrays directly.
 
-    Words are tokenized once and remembered while there are fewer than
-    :data:`KNOWN_WORDS`; then the memory starts anew.
+    The file writes bytes as printable characters: those that are printable in Latin-1
+    stand for themselves, and the others, in order, for the characters from 256 on.
     """
-    model, known = _tokenizer(tokenizer)
-    words = WORD_START.split(text) if text else []
-    new = [w for w in dict.fromkeys(words) if w not in known]
-    if new:
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
-            new = list(dict.fromkeys(words))
-        for word, found in zip(new, model.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
-    return b"".join([known[w] for w in words]) + end_id.to_bytes(4, "little")
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in content["model"]["merges"]]
+    ids = [content["model"]["vocab"][token] for token in merged]
+    if ids != sorted(ids):
+        raise ValueError(f"{path}: merges must come in the order of their ids")
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(text: str | None, tokenizer: str, end_id: int = 2) -> np.ndarray:
+    """A text's token ids and ``end_id``; a special token's name in the text is that token."""
+    ids = load_encoding(tokenizer).encode_to_numpy(text or "", allowed_special="all")
+    return np.append(ids, end_id).astype("<u4")
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
@@ -53,15 +53,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: in
     shorter. Null texts hold nothing but the end token.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                data = token_bytes(text, tokenizer, end_id)
-                n = len(data) // 4
+                ids = token_ids(text, tokenizer, end_id)
+                n = len(ids)
                 bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    own = data[4 * a:4 * b]
+                    own = ids[a:b].tobytes()
                     rows.append((doc_id, piece, a, b - a, crc32(own), own)[:6 if with_ids else 5])
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:6 if with_ids else 5])
 

@@ -74,7 +74,8 @@ def drop_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
         F.struct("doc", "_key") > F.struct("first.doc", "first._key"))
     gone = candidates.join(first, "content").filter(later).groupBy("_key").agg(
         F.sort_array(F.collect_set("start")).alias("_starts"))
-    joined = docs.join(stored(gone, "line-runs-gone"), "_key", "left")
+    # What goes grows with the corpus, so this is a sort-merge join at every size.
+    joined = docs.join(gone.hint("merge"), "_key", "left")
     left = F.when(F.col("_starts").isNull(), lines(F.col("text"))).otherwise(
         _without_runs(F.col("text"), F.col("_starts"), run))
     n_lines = F.when(F.col("text").isNull(), F.lit(0)).otherwise(F.size(lines(F.col("text"))))

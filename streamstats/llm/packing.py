@@ -19,6 +19,7 @@ from streamstats.llm.storage import stored
 #: How byte-level tokenizers of this kind cut a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level tokenizer of a ``tokenizers`` file, for an encoder that fills arrays directly.

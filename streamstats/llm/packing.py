@@ -94,8 +94,8 @@ def plan_sequences(counts: np.ndarray, capacity: int, step: float = 0.5, most_ro
     """Sequences that hold counts[n] pieces of each length n: (how many such, lengths).
 
     Solves the configuration linear program by multiplicative weights: a length's price
-    is its room, falling as more of its pieces are covered than of others, and each round
-    adds the configuration worth most at current prices. The solution is rounded down,
+    is its room, a little more for long pieces, which are harder to place, and falls as
+    its pieces are covered; each round adds the configuration worth most at current prices. The solution is rounded down,
     and what is left over goes best-fit, longest first. All of this works on the
     histogram, whose size is the capacity.
     """
@@ -108,7 +108,8 @@ def plan_sequences(counts: np.ndarray, capacity: int, step: float = 0.5, most_ro
         if not len(behind):
             break
         prices = np.full(capacity + 1, -np.inf)
-        prices[behind] = sizes[behind] * np.exp(-covered[behind] / need[behind])
+        room = sizes[behind] * (1 + 0.1 * sizes[behind] / capacity)
+        prices[behind] = room * np.exp(-0.1 * covered[behind] / need[behind])
         config = _best_configuration(prices, capacity)
         used = config > 0
         amount = float((need[used] / config[used]).min()) * step

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ISO-8601 UTC instant: date, time, optional fraction, then Z.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 
 def iso_millis(text: Column) -> Column:
@@ -17,7 +17,7 @@ def iso_millis(text: Column) -> Column:
     """
     shaped = text.rlike(ISO_INSTANT)
     seconds = F.try_to_timestamp(F.substring(text, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    fraction = F.regexp_extract(text, r"\.([0-9]+)Z$", 1)
+    fraction = F.regexp_extract(text, r"\.([0-9]+)Z\z", 1)
     millis = F.rpad(F.substring(fraction, 1, 3), 3, "0").cast("long")
     return F.when(shaped & seconds.isNotNull(), F.unix_millis(seconds) + millis)
 

@@ -107,10 +107,12 @@ def site_count_quantiles(records: DataFrame, seconds: int = 60, accuracy: int =
 
 
 def distinct_sites_per_hour(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct sites per UTC hour (HyperLogLog++, relative error ``rsd``)."""
-    sited = key_by_site(records).where(F.col("website") != "parse-error")
-    return sited.groupBy(hour_start(F.col("timestamp")).alias("hour_start")).agg(
-        F.approx_count_distinct("website", rsd).alias("sites")
+    """Approximate number of distinct sites per UTC hour (HyperLogLog++, relative error ``rsd``).
+
+    An hour whose records name no site counts 0."""
+    site = F.when(F.col("website") != "parse-error", F.col("website"))
+    return key_by_site(records).groupBy(hour_start(F.col("timestamp")).alias("hour_start")).agg(
+        F.approx_count_distinct(site, rsd).alias("sites")
     )
 
 

@@ -52,10 +52,11 @@ def dead_letter_reason(is_document: Column, doc_id: Column) -> Column:
 
 
 def split_dead_letters(records: DataFrame, id_path: str = "$.meta.id") -> DataFrame:
-    """Every distinct record with ``dead`` and a ``reason``; good rows have a null reason."""
-    docs = parse_documents(records, id_path)
+    """Every distinct record, whole, with ``dead`` and a ``reason``; good rows have a null reason."""
+    content = ["key", "value", "timestamp"]
+    docs = parse_documents(records, id_path, keep=content)
     reason = dead_letter_reason(F.col("is_document"), F.col("doc_id"))
-    return docs.select(*COORDINATES, reason.isNotNull().alias("dead"), reason.alias("reason"))
+    return docs.select(*COORDINATES, *content, reason.isNotNull().alias("dead"), reason.alias("reason"))
 
 
 def repeated_document_ids(records: DataFrame, id_path: str = "$.meta.id") -> DataFrame:
@@ -143,7 +144,7 @@ def _children(path: Column, value: Column) -> Column:
     """Array of ``(path, value)`` structs for the members of an object variant."""
     members = F.map_entries(value.try_cast("map<string,variant>"))
     return F.transform(
-        members, lambda e: F.struct(F.concat(path, F.lit("."), e["key"]).alias("path"), e["value"].alias("value"))
+        members, lambda e: F.struct(F.coalesce(F.concat(path, F.lit("."), e["key"]), e["key"]).alias("path"), e["value"].alias("value"))
     )
 
 
@@ -165,7 +166,7 @@ def infer_mapping(records: DataFrame) -> DataFrame:
     """
     stored = distinct_copies(records.select(*COORDINATES, "value"))
     docs = keep_where(stored.select(J.parse_document(F.col("value")).alias("_doc")), F.col("_doc").isNotNull(), ["_doc"])
-    level = _members(docs.select(F.lit("").alias("path"), F.col("_doc").alias("value")))
+    level = _members(docs.select(F.lit(None).cast("string").alias("path"), F.col("_doc").alias("value")))
     levels = []
     while True:
         level = level.persist()
@@ -201,6 +202,6 @@ def _members(objects: DataFrame) -> DataFrame:
     members = objects.select(
         F.explode(_children(F.col("path"), F.col("value"))).alias("m")
     ).select(F.substring(F.col("m.path"), 1, 1 << 30).alias("path"), F.col("m.value").alias("value"))
-    classed = members.select(F.regexp_replace("path", "^[.]", "").alias("path"), "value",
+    classed = members.select("path", "value",
                              _json_class(F.col("value")).alias("cls"))
     return derive(classed, ["path", "cls", F.when(F.col("cls") == "object", F.col("value")).alias("value")])

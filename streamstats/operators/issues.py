@@ -292,7 +292,7 @@ def rate_limit_waits(pages: DataFrame) -> DataFrame:
     """
     remaining_text = F.try_element_at(F.col("headers"), F.lit("X-RateLimit-Remaining"))
     reset_text = F.try_element_at(F.col("headers"), F.lit("X-RateLimit-Reset"))
-    integer = r"^[0-9]+$"
+    integer = r"^[0-9]+\z"
     usable = pages.where(remaining_text.rlike(integer) & reset_text.rlike(integer))
     remaining = remaining_text.try_cast("long")
     reset_micros = reset_text.try_cast("long") * F.lit(1_000_000)

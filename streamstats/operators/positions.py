@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamstats.operators.records import distinct_records
-from streamstats.sinks.small import broadcast_if_small
 
 PLACE = ["group_id", "topic", "partition"]
 
@@ -26,16 +25,14 @@ def resume_after(records: DataFrame, commits: DataFrame, group: str, topic: str)
     """Distinct records of ``topic`` at or after ``group``'s position in their
     partition; every record of partitions where the group never committed.
 
-    The positions of one group are one row per partition; they are broadcast
-    after a size check, so the records stream past without a shuffle of
-    their own beyond de-duplication.
+    One group's positions in one topic are one row per partition, so they are
+    broadcast; what was read before is gone ahead of the shuffle that removes copies.
     """
     mine = committed_positions(commits.where((F.col("group_id") == group) & (F.col("topic") == topic)))
-    positions = broadcast_if_small(mine.select("topic", "partition", F.col("committed_offset").alias("_position")))
-    wanted = distinct_records(records.where(F.col("topic") == topic))
-    joined = wanted.join(positions, ["topic", "partition"], "left")
+    positions = F.broadcast(mine.select("topic", "partition", F.col("committed_offset").alias("_position")))
+    joined = records.where(F.col("topic") == topic).join(positions, ["topic", "partition"], "left")
     kept = joined.where(F.col("_position").isNull() | (F.col("offset") >= F.col("_position")))
-    return kept.select("key", "value", "topic", "partition", "offset", "timestamp")
+    return distinct_records(kept.select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
 def commit_after(written: DataFrame, group: str) -> DataFrame:
@@ -70,7 +67,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame, block: int = 1 << 16) -
         .agg(F.sum("_n").alias("_later"))
     )
     edge = (
-        stored.join(broadcast_if_small(positions), ["topic", "partition", "_block"])
+        stored.join(positions, ["topic", "partition", "_block"])
         .where(F.col("offset") >= F.col("position"))
         .groupBy(*PLACE)
         .agg(F.count(F.lit(1)).alias("_edge"))

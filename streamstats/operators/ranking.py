@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamstats.session import work_dir
-from streamstats.sinks.small import broadcast_if_small
 
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition id above bit 33, row index below
 
@@ -33,7 +32,7 @@ def ordered_positions(df: DataFrame, group: list[str], order: list[str], name: s
     spans = ids.groupBy("_pid", *group).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select("_pid", *group, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    joined = ids.join(broadcast_if_small(spans), ["_pid", *group])
+    joined = ids.join(spans, ["_pid", *group])
     position = F.col("_local") - F.col("_first") + F.col("_before")
     return joined.withColumn(name, position).drop("_id", "_pid", "_local", "_first", "_before")
 

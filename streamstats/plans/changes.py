@@ -132,7 +132,7 @@ def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     is both outputs read back."""
     split = documents.split_dead_letters(_changes(spark, data_dir))
     folder = write_split(split, F.col("dead"), run_dir(spark, "dead_letter_split"))
-    return read_outputs(spark, folder)
+    return read_outputs(spark, folder).select("topic", "partition", "offset", "dead", "reason")
 
 
 def repeated_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,7 @@ class IssueListingReader(DataSourceReader):
                 raise PermissionError(f"listing {partition.owner}/{partition.repository} was refused (401)")
             failures += 1
             if failures > retries:
-                return
+                raise OSError(f"listing {partition.owner}/{partition.repository} failed {failures} times, last with {status}")
             if status == 403:
                 reset = float(headers.get("X-RateLimit-Reset", "0") or 0)
                 time.sleep(min(max_wait, max(0.0, reset - time.time())))

@@ -121,12 +121,18 @@ def spread(df: DataFrame, bytes_per_task: int = 128 * 1024) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a stored table: every new file matching ``name`` is a new input.
+    """Streaming read of a stored table: every file of it is a new input.
 
-    The file source needs a folder, so the table is matched by a glob filter
-    and read with its declared schema.
+    A table is a folder of parts (``<name>.parquet/``) or one or more files beside other
+    tables' (``<name>*.parquet``). The file source reads folders, so single files are
+    matched by a glob filter. The declared schema applies.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    from streamstats.sinks import fs
+
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if fs.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)

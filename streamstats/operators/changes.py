@@ -130,3 +130,26 @@ def count_changelog(records: DataFrame, batch: str = "1 hour") -> DataFrame:
     running = Window.partitionBy("category").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
     return per_batch.select("batch_start", "category", F.sum("n").over(running).alias("total"))
 
+
+
+def editor_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's changes grouped into sessions: a record more than the gap after the
+    user's previous one starts a new session. ``sites`` counts distinct site names and
+    ``growth`` adds up the characters that the changes added."""
+    parsed = records.select("topic", "partition", "offset", "timestamp", J.parse_document(F.col("value")).alias("_doc"))
+    doc = F.col("_doc")
+
+    def typed(path: str, name: str, kind: str):
+        return F.when(J.is_kind(J.field(doc, path), kind), F.try_variant_get(doc, path, "long" if kind == "integer" else "string")).alias(name)
+
+    fields = [typed("$.user", "user", "string"), typed("$.server_name", "site", "string"),
+              typed("$.length.new", "new", "integer"), typed("$.length.old", "old", "integer")]
+    edits = distinct_copies(derive(parsed, ["topic", "partition", "offset", "timestamp", *fields])).where("user != ''")
+    per_user = Window.partitionBy("user").orderBy("timestamp")
+    pause = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(per_user))
+    opened = edits.withColumn("_new", F.coalesce((pause > gap_minutes * 60_000_000).cast("int"), F.lit(0)))
+    numbered = opened.withColumn("_session", F.sum("_new").over(per_user))
+    return numbered.groupBy("user", "_session").agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("changes"),
+        F.count_distinct("site").alias("sites"), F.coalesce(F.sum(F.col("new") - F.col("old")), F.lit(0)).alias("growth"),
+    ).drop("_session")

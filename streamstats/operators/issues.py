@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamstats.functions import json as J
@@ -399,3 +399,21 @@ def dead_pages(pages: DataFrame) -> DataFrame:
         ~body_ok, F.lit("body is not a JSON array")
     )
     return pages.select("fetch_id", "owner", "repository", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
+
+
+def state_periods(pages: DataFrame) -> DataFrame:
+    """Each issue's open and closed periods, from its fetched versions in update order."""
+    versions = issue_versions(pages).select(*ISSUE_KEY, "updated_ms", "state")
+    history = Window.partitionBy(*ISSUE_KEY).orderBy("updated_ms")
+    starts = versions.withColumn("_before", F.lag("state").over(history)).where("_before IS NULL OR _before != state")
+    ended = F.timestamp_millis(F.lead("updated_ms").over(history)).alias("ended_at")
+    return starts.select(*ISSUE_KEY, F.timestamp_millis("updated_ms").alias("started_at"), ended, "state")
+
+
+def page_dead_letters(pages: DataFrame) -> DataFrame:
+    """Failed responses (no position) and invalid issues, each with its content and a reason."""
+    failed = dead_pages(pages).join(pages.select("fetch_id", "status"), "fetch_id").select(
+        "fetch_id", F.lit(None).cast("int").alias("position"), "owner", "repository", "status", "reason", F.col("body").alias("content"))
+    invalid = validate_issues(pages).where(~F.col("valid")).select(
+        "fetch_id", "position", "owner", "repository", F.lit(200).alias("status"), "reason", F.to_json("element").alias("content"))
+    return failed.unionByName(invalid)

@@ -163,3 +163,15 @@ def mapping_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field types of the change index, inferred from its documents."""
     return documents.infer_mapping(_changes(spark, data_dir))
 
+
+
+def change_index_dead_letters(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
+    """The records that the content-id indexer skips, whole, with their batch and a reason."""
+    dead = documents.split_dead_letters(_changes(spark, data_dir)).where("dead")
+    batch = F.floor(F.col("offset") / batch_size).cast("long").alias("batch")
+    return dead.select("topic", "partition", "offset", batch, "timestamp", "key", "value", "reason")
+
+
+def editor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """How long users work without a longer pause, on how many sites, and how much they add."""
+    return changes.editor_sessions(_changes(spark, data_dir), gap_minutes)

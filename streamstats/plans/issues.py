@@ -103,3 +103,13 @@ def envelope_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue record keys and values wrapped in schema envelopes."""
     versions = issues.issue_versions(_pages(spark, data_dir))
     return issues.wrap_issue_records(versions)
+
+
+def issue_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each issue was open and closed, to measure time to close and find reopened ones."""
+    return issues.state_periods(_pages(spark, data_dir))
+
+
+def issue_page_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed responses and invalid issues with reasons, to be repaired and fetched again."""
+    return issues.page_dead_letters(_pages(spark, data_dir))

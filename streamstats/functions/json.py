@@ -28,6 +28,9 @@ _END_MARK_TEXT = "\x00end-of-value\x00"
 # Integers too wide for 64 bits come back from the variant parser as DECIMAL(p,0), p >= 19.
 _WIDE_INTEGER = r"^DECIMAL\((19|[2-9][0-9]|[0-9]{3,}),0\)$"
 
+# From the end of the last match: whole strings and other text, then a number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def parse_lenient(text: Column) -> Column:
     """Variant of the first JSON value in ``text``; null when it does not parse."""
@@ -108,10 +111,24 @@ def _is_kind(t: Column, name: str) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """Scalar variant as text: strings unquoted, numbers and booleans as JSON text."""
+    """Scalar variant as text: strings unquoted, booleans and whole numbers as JSON text.
+    Other numbers lose their spelling; :func:`spelled` keeps it."""
     return F.try_variant_get(value, "$", "string")
 
 
+def spelled(text: Column, value: Column, path: str) -> Column:
+    """:func:`as_text` of the ``value`` at ``path`` of the JSON ``text``, numbers as written there.
+
+    The parser keeps ``1.50`` as 1.5. Where a number may be spelled in several ways, the
+    text is parsed again with every number outside strings in quotes.
+    """
+    t = F.schema_of_variant(value)
+    fixed = t.isin("STRING", "BOOLEAN", "VOID") | t.startswith("OBJECT") | t.startswith("ARRAY")
+    fixed = fixed | ((t == "BIGINT") & (as_text(value) != "0"))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.when(fixed, as_text(value)).otherwise(F.try_variant_get(F.try_parse_json(quoted), path, "string"))
+
+
 def is_int32(value: Column) -> Column:
     """True when the variant is a whole-number literal within 32 bits."""
     return (F.schema_of_variant(value) == "BIGINT") & F.try_variant_get(value, "$", "int").isNotNull()
@@ -149,29 +166,28 @@ def website(text: Column) -> Column:
     JSON null becomes ``null``; objects and arrays become the empty string;
     ``parse-error`` when the value does not parse as an object with the field.
     """
-    return website_of(parse_lenient(text))
+    return website_of(parse_lenient(text), text)
 
 
-def website_of(parsed: Column) -> Column:
-    """:func:`website` of an already parsed (lenient) variant."""
+def website_of(parsed: Column, text: Column) -> Column:
+    """:func:`website` of an already parsed (lenient) variant of ``text``."""
     name = field(parsed, "$.server_name")
     k = kind(name)
     return (
         F.when(k.isNull(), "parse-error")
         .when(k == "null", "null")
         .when(k.isin("object", "array"), "")
-        .otherwise(as_text(name))
+        .otherwise(spelled(text, name, "$.server_name"))
     )
 
 
-def document_id(doc: Column, path: str = "$.meta.id") -> Column:
-    """Document id at ``path`` of a parsed document.
+def document_id(doc: Column, text: Column, path: str = "$.meta.id") -> Column:
+    """Document id at ``path`` of a document, given parsed and as text.
 
     A non-empty string, or a number or boolean as its JSON text; null for JSON
     null, absent, empty, object and array ids.
     """
     value = field(doc, path)
     t = F.schema_of_variant(value)
-    text = as_text(value)
     scalar = (t == "BOOLEAN") | (t == "BIGINT") | (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL")
-    return F.when(scalar | ((t == "STRING") & (text != "")), text)
+    return F.when(scalar | ((t == "STRING") & (as_text(value) != "")), spelled(text, value, path))

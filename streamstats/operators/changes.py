@@ -29,8 +29,8 @@ def classify_bot(records: DataFrame) -> DataFrame:
 def key_by_site(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per record keyed by ``website`` (``server_name`` as text), with its timestamp."""
     keep = [*COORDINATES, "timestamp", *(extra or [])]
-    parsed = records.select(*keep, J.parse_lenient(F.col("value")).alias("_json"))
-    return distinct_copies(derive(parsed, [*keep, J.website_of(F.col("_json")).alias("website")]))
+    parsed = records.select(*keep, "value", J.parse_lenient(F.col("value")).alias("_json"))
+    return distinct_copies(derive(parsed, [*keep, J.website_of(F.col("_json"), F.col("value")).alias("website")]))
 
 
 def bot_counts(records: DataFrame) -> DataFrame:
@@ -69,12 +69,12 @@ def event_counts(records: DataFrame, seconds: int = 10) -> DataFrame:
 
 def bot_counts_by_site(records: DataFrame, seconds: int = 60) -> DataFrame:
     """Records per window, site and bot label: how much of each site's traffic is automated."""
-    parsed = records.select(*COORDINATES, "timestamp", J.parse_lenient(F.col("value")).alias("_json"))
+    parsed = records.select(*COORDINATES, "timestamp", "value", J.parse_lenient(F.col("value")).alias("_json"))
     labelled = distinct_copies(
         derive(parsed, [
             *COORDINATES,
             window_start(F.col("timestamp"), seconds).alias("window_start"),
-            J.website_of(F.col("_json")).alias("website"),
+            J.website_of(F.col("_json"), F.col("value")).alias("website"),
             J.bot_label_of(F.col("_json")).alias("category"),
         ])
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from streamstats.functions import json as J
 from streamstats.operators.records import COORDINATES, distinct_copies, distinct_records
 from streamstats.operators.rows import derive, keep_where
+from streamstats.session import run_dir
 
 ORDER = ["timestamp", "partition", "offset"]
 
@@ -21,12 +22,13 @@ ORDER = ["timestamp", "partition", "offset"]
 def parse_documents(records: DataFrame, id_path: str = "$.meta.id", keep: list[str] | None = None) -> DataFrame:
     """Distinct records with ``is_document`` and ``doc_id`` (null without a usable id)."""
     doc = J.parse_document(F.col("value"))
-    projected = records.select(*COORDINATES, *(keep or []), doc.alias("_doc"))
+    kept = dict.fromkeys([*COORDINATES, *(keep or []), "value"])
+    projected = records.select(*kept, doc.alias("_doc"))
     shaped = derive(projected, [
         *COORDINATES,
         *(keep or []),
         F.col("_doc").isNotNull().alias("is_document"),
-        J.document_id(F.col("_doc"), id_path).alias("doc_id"),
+        J.document_id(F.col("_doc"), F.col("value"), id_path).alias("doc_id"),
     ])
     return distinct_copies(shaped)
 
@@ -106,7 +108,7 @@ def index_by_content_id(records: DataFrame, id_path: str = "$.meta.id") -> DataF
     """Documents keyed by content id: per id, the record with the largest
     (timestamp, partition, offset) supplies the source text."""
     parsed = records.select(*COORDINATES, "timestamp", "value", J.parse_document(F.col("value")).alias("_doc"))
-    projected = parsed.select(*COORDINATES, "timestamp", "value", J.document_id(F.col("_doc"), id_path).alias("doc_id"))
+    projected = parsed.select(*COORDINATES, "timestamp", "value", J.document_id(F.col("_doc"), F.col("value"), id_path).alias("doc_id"))
     candidates = keep_where(projected, F.col("doc_id").isNotNull(),
                             [*COORDINATES, "timestamp", F.col("value").alias("source"), "doc_id"])
     latest = latest_by_id(candidates)
@@ -156,35 +158,35 @@ def infer_mapping(records: DataFrame) -> DataFrame:
     long mixed with double, ``mixed`` for other mixes, ``null`` when only null;
     ``docs`` counts the documents holding the path.
 
-    Nesting is opened level by level: each level explodes only the object
-    values of the level above, and keeps a value only where it is an object,
-    so a level holds (path, class) pairs plus the few objects still to open.
-    Levels are persisted while the loop runs and it stops at the first level
-    without objects, so any depth is handled. The per-path summary (a few rows
-    per field) is materialized before the levels are released; if it is lost it
-    is recomputed from the source.
+    Documents with the same names and types count together: copies collapse on that
+    shape, and only one example of each shape is opened, level by level until no object
+    is left. Examples and levels are as many as there are shapes, not documents.
     """
-    stored = distinct_copies(records.select(*COORDINATES, "value"))
-    docs = keep_where(stored.select(J.parse_document(F.col("value")).alias("_doc")), F.col("_doc").isNotNull(), ["_doc"])
-    level = _members(docs.select(F.lit(None).cast("string").alias("path"), F.col("_doc").alias("value")))
-    levels = []
+    spark = records.sparkSession
+    folder = run_dir(spark, "mapping")
+    parsed = records.select(*COORDINATES, J.parse_document(F.col("value")).alias("_doc"))
+    shapes = distinct_copies(
+        keep_where(parsed, F.col("_doc").isNotNull(), [*COORDINATES, F.schema_of_variant("_doc").alias("shape")]))
+    example = shapes.groupBy("shape").agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct(*COORDINATES)).alias("_at"))
+    # Stored, so that the join below knows how small it is and leaves the records where they are.
+    example.select("docs", "_at.*").write.parquet(f"{folder}/examples")
+    found = records.select(*COORDINATES, "value").join(spark.read.parquet(f"{folder}/examples"), COORDINATES)
+    opened = distinct_records(found).select(*COORDINATES, "docs", J.parse_document(F.col("value")).alias("value"))
+    objects = opened.select(*COORDINATES, "docs", F.lit(None).cast("string").alias("path"), "value")
+    depth = 0
     while True:
-        level = level.persist()
-        levels.append(level)
-        deeper = _members(level.where(F.col("value").isNotNull()).select("path", "value"))
-        if deeper.limit(1).count() == 0:
+        level = f"{folder}/paths/level={depth}"
+        _members(objects).write.parquet(level)
+        objects = spark.read.parquet(level).where(F.col("value").isNotNull()).drop("cls")
+        if objects.isEmpty():
             break
-        level = deeper
-    rows = levels[0]
-    for more in levels[1:]:
-        rows = rows.unionByName(more)
+        depth += 1
+    rows = spark.read.parquet(f"{folder}/paths")
+    # A document may reach one path in two ways, {"a.b": 1, "a": {"b": 2}}, and counts once.
     flags = ["boolean", "long", "double", "string", "object", "array"]
-    summary = rows.groupBy("path").agg(
-        *[F.max((F.col("cls") == c).cast("int")).alias(c) for c in flags], F.count(F.lit(1)).alias("docs")
-    ).persist()
-    summary.count()
-    for done in levels:
-        done.unpersist()
+    seen = [F.max((F.col("cls") == c).cast("int")).alias(c) for c in flags]
+    by_shape = rows.groupBy(*COORDINATES, "path").agg(F.max("docs").alias("docs"), *seen)
+    summary = by_shape.groupBy("path").agg(F.sum("docs").alias("docs"), *[F.max(c).alias(c) for c in flags])
     n = sum(F.coalesce(F.col(c), F.lit(0)) for c in flags)
     single = F.coalesce(*[F.when(F.col(c) == 1, F.lit(c)) for c in flags])
     typed = (
@@ -193,15 +195,13 @@ def infer_mapping(records: DataFrame) -> DataFrame:
         .when((n == 2) & (F.col("long") == 1) & (F.col("double") == 1), "double")
         .otherwise("mixed")
     )
-    return summary.select(F.col("path").alias("field"), typed.alias("type"), F.col("docs").cast("long").alias("docs"))
+    return summary.select(F.col("path").alias("field"), typed.alias("type"), "docs")
 
 
 def _members(objects: DataFrame) -> DataFrame:
     """One row per member of each object value: its dotted ``path``, its class
     ``cls``, and its ``value`` only when that is itself an object."""
-    members = objects.select(
-        F.explode(_children(F.col("path"), F.col("value"))).alias("m")
-    ).select(F.substring(F.col("m.path"), 1, 1 << 30).alias("path"), F.col("m.value").alias("value"))
-    classed = members.select("path", "value",
-                             _json_class(F.col("value")).alias("cls"))
-    return derive(classed, ["path", "cls", F.when(F.col("cls") == "object", F.col("value")).alias("value")])
+    held = [*COORDINATES, "docs"]
+    members = objects.select(*held, F.explode(_children(F.col("path"), F.col("value"))).alias("m")).select(*held, "m.*")
+    classed = members.select(*held, "path", "value", _json_class(F.col("value")).alias("cls"))
+    return derive(classed, [*held, "path", "cls", F.when(F.col("cls") == "object", F.col("value")).alias("value")])

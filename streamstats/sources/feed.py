@@ -7,7 +7,7 @@ whole line if there is none) and the value follows, minus one leading space.
 ``data`` lines append their value to the frame's data, joined by LF; a blank
 line ends a frame, which yields one record if it had data. Event names, ids
 and retry hints are ignored, and a last frame without its blank line is
-discarded. The parse is one fold over each file's lines inside the JVM.
+discarded. Bodies are cut at blank lines, so the work grows with their length.
 """
 
 from __future__ import annotations
@@ -18,45 +18,20 @@ from pyspark.sql import functions as F
 DEFAULT_TOPIC = "site.changes"
 
 
-def _field_name(line: Column) -> Column:
-    return F.when(F.instr(line, ":") > 0, F.substring_index(line, ":", 1)).otherwise(line)
-
-
-def _field_value(line: Column) -> Column:
-    after = F.substring(line, F.instr(line, ":") + 1, 1 << 30)
-    trimmed = F.when(after.startswith(" "), F.substring(after, 2, 1 << 30)).otherwise(after)
-    return F.when(F.instr(line, ":") > 0, trimmed).otherwise(F.lit(""))
-
-
 def frame_data(body: Column) -> Column:
     """Array of the data texts of every complete frame in an event-stream body."""
-    pieces = F.split(body, "\r?\n", -1)
-    lines = F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    start = F.struct(
-        F.array().cast("array<string>").alias("out"),
-        F.lit(None).cast("string").alias("cur"),
-        F.lit(False).alias("has"),
-    )
-
-    def step(acc: Column, line: Column) -> Column:
-        closed = F.struct(
-            F.when(acc["has"], F.concat(acc["out"], F.array(acc["cur"]))).otherwise(acc["out"]).alias("out"),
-            F.lit(None).cast("string").alias("cur"),
-            F.lit(False).alias("has"),
-        )
-        data = F.struct(
-            acc["out"].alias("out"),
-            F.when(acc["has"], F.concat(acc["cur"], F.lit("\n"), _field_value(line))).otherwise(_field_value(line)).alias("cur"),
-            F.lit(True).alias("has"),
-        )
-        return (
-            F.when(line == "", closed)
-            .when(line.startswith(":"), acc)
-            .when(_field_name(line) == "data", data)
-            .otherwise(acc)
-        )
-
-    return F.aggregate(lines, start, step, lambda acc: acc["out"])
+    # A line feed ahead makes a blank first line end a frame like any other.
+    text = F.concat(F.lit("\n"), F.replace(body, F.lit("\r\n"), F.lit("\n")))
+    frames = F.split(text, "\n\n+", -1)
+    complete = F.slice(frames, 1, F.size(frames) - 1)
+    return F.filter(F.transform(complete, _joined_data), lambda data: data.isNotNull())
+
+
+def _joined_data(frame: Column) -> Column:
+    """The values of a frame's data lines, joined by LF; null when it has none."""
+    lines = F.filter(F.split(frame, "\n", -1), lambda line: (line == "data") | line.startswith("data:"))
+    values = F.transform(lines, lambda line: F.substring(line, F.when(line.startswith("data: "), 7).otherwise(6), F.length(line)))
+    return F.when(F.size(lines) > 0, F.array_join(values, "\n"))
 
 
 def capture_records(captures: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -9,10 +9,28 @@ import json
 import re
 
 JSON_SPACE = " \t\n\r"
-# Fractions keep their literal value (as Decimal); numbers render as normalized decimals,
-# the way Spark's variant shows them.
+
+
+class Fraction(decimal.Decimal):
+    """A number with a fraction or exponent, and how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+class Whole(int):
+    """A whole number, and how it was written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 _DECODER = json.JSONDecoder(
-    parse_float=decimal.Decimal, parse_constant=lambda name: (_ for _ in ()).throw(ValueError(name))
+    parse_float=Fraction, parse_int=Whole, parse_constant=lambda name: (_ for _ in ()).throw(ValueError(name))
 )
 INVALID = object()
 
@@ -61,9 +79,7 @@ def label(text) -> str:
 
 
 def _json_text(value) -> str:
-    if isinstance(value, decimal.Decimal):
-        return format(value.normalize(), "f")
-    return json.dumps(value)
+    return json.dumps(value) if isinstance(value, bool) else value.text
 
 
 def website(text) -> str:

@@ -96,7 +96,7 @@ def test_websites(spark):
 @pytest.mark.parametrize("column", ["is_doc", "doc_id"])
 def test_documents_and_ids(spark, column):
     doc = J.parse_document(F.col("v"))
-    expr = doc.isNotNull() if column == "is_doc" else J.document_id(doc)
+    expr = doc.isNotNull() if column == "is_doc" else J.document_id(doc, F.col("v"))
     got = _evaluate(spark, [v for v, _, _ in DOCUMENT_CASES], expr)
     want = [d for _, d, _ in DOCUMENT_CASES] if column == "is_doc" else [i for _, _, i in DOCUMENT_CASES]
     assert got == want

@@ -56,7 +56,7 @@ def test_rules_match_direct_statements(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
     doc = J.parse_document(F.col("v"))
     got = df.select("i", J.bot_label(F.col("v")).alias("b"), J.website(F.col("v")).alias("w"),
-                    doc.isNotNull().alias("d"), J.document_id(doc).alias("id")).collect()
+                    doc.isNotNull().alias("d"), J.document_id(doc, F.col("v")).alias("id")).collect()
     for row in sorted(got):
         text = texts[row["i"]]
         assert row["b"] == B.label(text), text

@@ -35,6 +35,20 @@ def resume_after(records: DataFrame, commits: DataFrame, group: str, topic: str)
     return distinct_records(kept.select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
+def start_positions(records: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
+    """Where ``group`` starts reading each stored partition of ``topic``, beside its end offset.
+
+    That is its position, or the first stored offset where it has none or one outside what
+    is stored (the end itself is a valid position: nothing is unread)."""
+    stored = records.where(F.col("topic") == topic).groupBy("topic", "partition").agg(
+        F.min("offset").alias("_first"), (F.max("offset") + 1).alias("end_offset"))
+    mine = committed_positions(commits.where((F.col("group_id") == group) & (F.col("topic") == topic)))
+    position = F.col("committed_offset")
+    start = F.when(position.between(F.col("_first"), F.col("end_offset")), position).otherwise(F.col("_first"))
+    return stored.join(mine.drop("group_id"), ["topic", "partition"], "left").select(
+        "topic", "partition", start.alias("start_offset"), "end_offset", "committed_at")
+
+
 def commit_after(written: DataFrame, group: str) -> DataFrame:
     """New commits for ``group`` once ``written`` records are safely stored:
     per topic partition, the offset after the last one written."""

@@ -11,7 +11,7 @@ from streamstats.operators import issues
 from streamstats.session import configure, run_dir
 from streamstats.sinks.outputs import read_outputs, write_split
 from streamstats.sources.tables import read_table
-from streamstats.streaming.issue_source import ingest_issue_pages
+from streamstats.streaming.issue_source import IssueSource, ingest_issue_pages
 
 TABLE = "issue_pages"
 DEFAULT_START = "2026-05-04T00:00:00Z"
@@ -99,6 +99,18 @@ def issue_source_ingest(spark: SparkSession, data_dir: str, since: str | dt.date
     )
 
 
+def issue_source_resume(spark: SparkSession, data_dir: str, boundary: str = "2026-05-05T00:00:00Z",
+                        since: str = "2025-05-05T00:00:00Z") -> DataFrame:
+    """Two loads, of the responses before and after ``boundary``; the versions that only the second delivers."""
+    source = IssueSource(run_dir(spark, "issue_resume"), since, resume=True)
+    pages = _pages(spark, data_dir)
+    early = F.coalesce(F.col("fetched_at") < F.lit(issues.check_since(boundary)), F.lit(False))
+    source.load(pages.where(early), 0)
+    source.load(pages.where(~early), 1)
+    return source.records.read_batch(spark, 1).select(
+        "owner", "repository", "number", F.timestamp_millis("updated_at").alias("updated_at"), "resumed_from")
+
+
 def envelope_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue record keys and values wrapped in schema envelopes."""
     versions = issues.issue_versions(_pages(spark, data_dir))

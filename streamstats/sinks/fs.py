@@ -61,9 +61,11 @@ def publish_version(spark: SparkSession, folder: str, version: int, text: str) -
         write_text(spark, path, text)
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Text of the highest published version under ``folder``, or None."""
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """Text of the highest published version under ``folder`` (below ``before``, if given), or None."""
     names = sorted(n for n in list_names(spark, folder) if n.startswith("_v") and not n.endswith(".tmp"))
+    if before is not None:
+        names = [n for n in names if int(n[2:]) - 1 < before]
     return read_text(spark, f"{folder.rstrip('/')}/{names[-1]}") if names else None
 
 

@@ -135,7 +135,11 @@ def count_changelog(records: DataFrame, batch: str = "1 hour") -> DataFrame:
 def editor_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's changes grouped into sessions: a record more than the gap after the
     user's previous one starts a new session. ``sites`` counts distinct site names and
-    ``growth`` adds up the characters that the changes added."""
+    ``growth`` adds up the characters that the changes added.
+
+    Records of one user in the same stretch of time no longer than the gap always share a
+    session, so they are combined first. What is put in order is one row per user, stretch
+    and site, however many records a busy user has."""
     parsed = records.select("topic", "partition", "offset", "timestamp", J.parse_document(F.col("value")).alias("_doc"))
     doc = F.col("_doc")
 
@@ -145,11 +149,17 @@ def editor_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     fields = [typed("$.user", "user", "string"), typed("$.server_name", "site", "string"),
               typed("$.length.new", "new", "integer"), typed("$.length.old", "old", "integer")]
     edits = distinct_copies(derive(parsed, ["topic", "partition", "offset", "timestamp", *fields])).where("user != ''")
-    per_user = Window.partitionBy("user").orderBy("timestamp")
-    pause = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(per_user))
-    opened = edits.withColumn("_new", F.coalesce((pause > gap_minutes * 60_000_000).cast("int"), F.lit(0)))
-    numbered = opened.withColumn("_session", F.sum("_new").over(per_user))
-    return numbered.groupBy("user", "_session").agg(
-        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("changes"),
-        F.count_distinct("site").alias("sites"), F.coalesce(F.sum(F.col("new") - F.col("old")), F.lit(0)).alias("growth"),
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("timestamp")
+    stretches = edits.groupBy("user", (at - F.pmod(at, F.lit(max(gap, 1)))).alias("_stretch"), "site").agg(
+        F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("new") - F.col("old")).alias("_growth"))
+    per_user = Window.partitionBy("user").orderBy("_stretch")
+    begun = F.min("_first").over(per_user.rangeBetween(0, 0))
+    before = F.max("_last").over(per_user.rangeBetween(Window.unboundedPreceding, -1))
+    opened = stretches.withColumn("_opened", F.when(before.isNull() | (begun - before > gap), begun))
+    return opened.withColumn("_session", F.max("_opened").over(per_user)).groupBy("user", "_session").agg(
+        F.timestamp_micros(F.min("_first")).alias("started_at"), F.timestamp_micros(F.max("_last")).alias("ended_at"),
+        F.sum("_n").alias("changes"), F.count_distinct("site").alias("sites"),
+        F.coalesce(F.sum("_growth"), F.lit(0)).alias("growth"),
     ).drop("_session")

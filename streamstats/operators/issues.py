@@ -398,7 +398,7 @@ def dead_pages(pages: DataFrame) -> DataFrame:
     reason = F.when(F.col("status") != 200, F.concat(F.lit("status "), F.col("status").cast("string"))).when(
         ~body_ok, F.lit("body is not a JSON array")
     )
-    return pages.select("fetch_id", "owner", "repository", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
+    return pages.select("fetch_id", "owner", "repository", "status", reason.alias("reason"), "body").where(F.col("reason").isNotNull())
 
 
 def state_periods(pages: DataFrame) -> DataFrame:
@@ -412,7 +412,7 @@ def state_periods(pages: DataFrame) -> DataFrame:
 
 def page_dead_letters(pages: DataFrame) -> DataFrame:
     """Failed responses (no position) and invalid issues, each with its content and a reason."""
-    failed = dead_pages(pages).join(pages.select("fetch_id", "status"), "fetch_id").select(
+    failed = dead_pages(pages).select(
         "fetch_id", F.lit(None).cast("int").alias("position"), "owner", "repository", "status", "reason", F.col("body").alias("content"))
     invalid = validate_issues(pages).where(~F.col("valid")).select(
         "fetch_id", "position", "owner", "repository", F.lit(200).alias("status"), "reason", F.to_json("element").alias("content"))

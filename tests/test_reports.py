@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from streamstats.operators import changes, issues, posts
 from streamstats.plans import changes as change_jobs
@@ -26,6 +27,23 @@ def test_sessions_end_after_a_longer_pause(spark):
     assert rows == [(0, 3, 1, 6), (31, 1, 1, 3)]
 
 
+def test_sessions_follow_each_record_in_turn(spark):
+    rng = random.Random(6)
+    events = sorted((rng.choice([15, 30, 31, 400]) * rng.randrange(90), rng.choice("ab"), rng.choice("xyz")) for _ in range(300))
+    expected, open_at = [], {}
+    for minute, user, site in events:
+        session = open_at.get(user)
+        if session is None or minute - session["last"] > 30:
+            session = open_at[user] = {"user": user, "first": minute, "n": 0, "sites": set()}
+            expected.append(session)
+        session["last"], session["n"] = minute, session["n"] + 1
+        session["sites"].add(site)
+    found = changes.editor_sessions(_records(spark, [(m, {"user": u, "server_name": s}) for m, u, s in events]))
+    minutes = [(r.user, (r.started_at - START).total_seconds() / 60, (r.ended_at - START).total_seconds() / 60, r.changes, r.sites)
+               for r in found.collect()]
+    assert sorted(minutes) == sorted((s["user"], s["first"], s["last"], s["n"], len(s["sites"])) for s in expected)
+
+
 def test_trends_compare_with_the_hour_before(spark):
     def post(i, text, author=1):
         return {"schema": {}, "payload": {"id": i, "text": text, "user": {"id": author}}}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from streamstats.llm.components import connected_components
+from streamstats.llm.expressions import row_key
 from streamstats.llm.storage import stored
 
 HASH_SEED = 42
@@ -173,24 +174,40 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4, group_rows: int =
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """(doc_id, print, component_id) for each row of ``docs`` (doc_id, text).
+    """(doc_id, print, component_id, row_key, root) for each row of ``docs`` (doc_id, text).
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component_id`` is the smallest doc_id reachable over links. Equal fingerprints are
     compared once, whatever the number of copies. Null and empty texts share fingerprint
     0 and are linked like any other; a row without an id is returned with its component,
     which is null if no row in it has an id; an empty table gives an empty result.
+    ``root`` names the component without regard to ids, and ``row_key`` the row: only rows
+    with equal id and text share one.
     """
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "print": found})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "row_key": batch["row_key"], "print": found})
 
-    own = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(prints, "doc_id long, print long"), "simhash")
+    own = stored(docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("row_key")).mapInPandas(
+        prints, "doc_id long, row_key long, print long"), "simhash")
     distinct = stored(own.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash-distinct")
     roots = connected_components(similar_fingerprints(distinct.select("print"), max_bits))
     grouped = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "first", F.coalesce("root", "print").alias("root"))
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    return own.join(stored(grouped.join(least, "root").select("print", "component_id"), "simhash-components"), "print").select(
-        "doc_id", "print", "component_id")
+    components = stored(grouped.join(least, "root").select("print", "component_id", "root"), "simhash-components")
+    return own.join(components, "print").select("doc_id", "print", "component_id", "row_key", "root")
+
+
+def keep_first_of_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest doc_id.
+
+    Rows without an id stay only where their group has no other; among rows with equal
+    ids, and among repeated rows, one stays. Null and empty texts form one group.
+    """
+    found = near_duplicates(docs, shingle, max_bits).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = found.groupBy("root").agg(F.min("row_key").alias("_key")).select("_key")
+    # What stays grows with the corpus, so this is a sort-merge join at every size.
+    left = docs.withColumn("_key", row_key()).join(first.hint("merge"), "_key", "left_semi")
+    return left.dropDuplicates(["_key"]).select(docs.columns)

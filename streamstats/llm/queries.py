@@ -104,5 +104,5 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_runs_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without runs of three lines or more that stand earlier in the corpus."""
+    """Documents without runs of three lines, or of 50 words, or more that stand earlier in the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -14,11 +14,20 @@ KNOWN_FORMS = (
     ("hex", r"[0-9a-f]{32,}+", 0, 32),
 )
 
-#: Candidates for the entropy test: unbroken runs of key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
-
-#: Character classes, narrowest first, and the bits per character above which a window of 20 is a secret.
-ENTROPY_LIMITS = ((r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.7), (r"^[A-Za-z0-9+/_=-]+$", 3.9))
+#: Candidates for the entropy test: unbroken runs of key characters with a digit among them. An equals
+#: sign ends a key as padding; before further key characters it separates a name from its value.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{18})(?=[A-Za-z+/_-]*+[0-9])"
+             r"[A-Za-z0-9+/_-]++(?:=++(?![A-Za-z0-9+/_-]))?")
+
+#: Classes of windows of 20 characters, the first that fits counts, and the bits per character above which
+#: one is a secret: numbers (never), hex, base32 and other capitals with digits inside, mixed keys, the rest.
+ENTROPY_LIMITS = (
+    (r"^[0-9+/_=-]+$", float("inf")),
+    (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0),
+    (r"^(?=.*[0-9][A-Z])[A-Z0-9]+=*$", 3.4),
+    (r"^(?=.*[0-9])(?:[A-Za-z0-9]+$|(?=.*[a-z])(?=.*[A-Z]))", 3.7),
+    (r"", 3.9),
+)
 
 #: Candidates that look random and are public: plain numbers and dates, universal ids, placeholders.
 ALLOWED = (
@@ -58,12 +67,20 @@ def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, lea
     return let(F.regexp_extract_all(text, regex, F.lit(0)), located)
 
 
-def peak_entropy(candidate: Column, window: int = 20) -> Column:
+def peak_entropy(candidate: Column, window: int = 20, limits: tuple[tuple[str, float], ...] = (("", 0.0),)) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
+    It is measured from the limit of each window: that of the first pattern in ``limits`` it matches.
+
     Counts per character follow the sliding window: one character enters, one leaves, and
     only their two terms of sum(n * log2(n)) change.
     """
+    def limit_of(characters: Column) -> Column:
+        limit = F.lit(None).cast("double")
+        for pattern, bits in reversed(limits):
+            limit = F.when(characters.rlike(pattern), F.lit(bits)).otherwise(limit)
+        return limit
+
     def scan(chars: Column, keys: Column) -> Column:
         def term(n: Column) -> Column:
             return F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(F.lit(0.0))
@@ -80,7 +97,8 @@ def peak_entropy(candidate: Column, window: int = 20) -> Column:
             counts = F.transform(F.arrays_zip(keys.alias("k"), a["counts"].alias("n")), lambda x: (
                 x["n"] + (x["k"] == new).cast("int") - F.coalesce((x["k"] == old).cast("int"), F.lit(0))))
             # A full window's entropy is log2(window) - total / window, so the least total counts.
-            least = F.when(i >= window - 1, F.least(a["least"], total)).otherwise(a["least"])
+            limit = let(F.array_join(F.slice(chars, i - window + 2, window), ""), limit_of)
+            least = F.when(i >= window - 1, F.least(a["least"], total + limit * window)).otherwise(a["least"])
             return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
         start = F.struct(F.transform(keys, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("total"),
@@ -92,20 +110,17 @@ def peak_entropy(candidate: Column, window: int = 20) -> Column:
 
 
 def _looks_random(candidate: Column, allowed: tuple[str, ...]) -> Column:
-    limit = F.lit(None).cast("double")
-    for pattern, bits in reversed(ENTROPY_LIMITS):
-        limit = F.when(candidate.rlike(pattern), F.lit(bits)).otherwise(limit)
     known = F.lit(False)
     for pattern in allowed:
         known = known | candidate.rlike(pattern)
-    return F.when(known, F.lit(False)).otherwise(F.coalesce(peak_entropy(candidate) > limit, F.lit(False)))
+    return F.when(known, F.lit(False)).otherwise(peak_entropy(candidate, limits=ENTROPY_LIMITS) > 0)
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``secrets``: an array of (start, rank, end, kind, found) by start, then kind.
 
     Known forms (:data:`KNOWN_FORMS`) are always reported. Other runs of key characters
-    are reported as ``entropy`` when a window of them is more random than their character
+    are reported as ``entropy`` when a window of them is more random than its character
     class allows, they match nothing in ``allowed``, and they overlap no known form.
     Offsets count code points, the end is exclusive. A null or empty text gives an empty
     array; repeated rows give equal results; an existing ``secrets`` column is replaced.

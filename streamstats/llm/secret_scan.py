@@ -14,18 +14,24 @@ KNOWN_FORMS = (
     ("hex", r"[0-9a-f]{32,}+", 0, 32),
 )
 
-#: Candidates for the entropy test: unbroken runs of key characters with a digit among them. An equals
-#: sign ends a key as padding; before further key characters it separates a name from its value.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{18})(?=[A-Za-z+/_-]*+[0-9])"
+#: Upper and lower case as words joined by capitals seldom have them: one small
+#: letter between capitals, or two capitals between small letters.
+MIXED_CASE = r"(?:[A-Z][a-z][A-Z]|[a-z][A-Z]{2}[a-z])"
+
+#: Candidates for the entropy test: unbroken runs of key characters with a digit or mixed case among them. An
+#: equals sign ends a key as padding; before further key characters it separates a name from its value.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{18})(?=[A-Za-z+/_-]*+[0-9]|[A-Za-z+/_-]*?" + MIXED_CASE + ")"
              r"[A-Za-z0-9+/_-]++(?:=++(?![A-Za-z0-9+/_-]))?")
 
 #: Classes of windows of 20 characters, the first that fits counts, and the bits per character above which
-#: one is a secret: numbers (never), hex, base32 and other capitals with digits inside, mixed keys, the rest.
+#: one is a secret: numbers (never), hex, base32 and other capitals with digits inside, mixed keys,
+#: letters in mixed case, the rest.
 ENTROPY_LIMITS = (
     (r"^[0-9+/_=-]+$", float("inf")),
     (r"^[0-9a-f]+$|^[0-9A-F]+$", 3.0),
     (r"^(?=.*[0-9][A-Z])[A-Z0-9]+=*$", 3.4),
     (r"^(?=.*[0-9])(?:[A-Za-z0-9]+$|(?=.*[a-z])(?=.*[A-Z]))", 3.7),
+    (r"^(?=.*" + MIXED_CASE + r")[A-Za-z+/_=-]+$", 3.6),
     (r"", 3.9),
 )
 

@@ -80,9 +80,10 @@ def _ratios() -> dict[str, Column]:
 def adaptive_cutoffs(measured: DataFrame, reach: float = 4.0, least_rows: int = 200) -> DataFrame:
     """The highest accepted value of each measure, per language and source.
 
-    Every (lang, source) keeps one quantile sketch per measure. Sketches merge, so a
-    group of fewer than ``least_rows`` documents uses its language's merged sketches
-    instead of its own. The cutoff lies ``reach`` times the spread of the middle half
+    Every (lang, source) keeps one quantile sketch per measure, and sketches merge into
+    those of the language. A group of fewer than ``least_rows`` documents blends its own
+    quantiles with its language's, its own weighing n / ``least_rows``, so that cutoffs
+    move gradually as a source grows. The cutoff lies ``reach`` times the spread of the middle half
     above the third quartile: it moves with the source and rejects outliers, not a
     fixed share of each source.
     """
@@ -95,8 +96,13 @@ def adaptive_cutoffs(measured: DataFrame, reach: float = 4.0, least_rows: int =
     both = own.join(shared, F.col("lang").eqNullSafe(F.col("_lang")))
 
     def cutoff(name: str) -> Column:
-        sketch = F.when(F.col("_n") < least_rows, F.col(f"_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own_share = F.least(F.col("_n") / F.lit(least_rows), F.lit(1.0))
+
+        def quantile(q: float) -> Column:
+            of_source, of_language = (F.kll_sketch_get_quantile_double(s, F.lit(q)) for s in (name, f"_{name}"))
+            return own_share * of_source + (1 - own_share) * of_language
+
+        low, high = quantile(0.25), quantile(0.75)
         return high + F.lit(reach) * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))
 
     return both.select("lang", "source", *[cutoff(n).alias(f"max_{n}") for n in names])

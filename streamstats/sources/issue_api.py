@@ -7,9 +7,7 @@ per repository, fetched on the executors.
 * ``since`` - ISO-8601 instant, the lower bound on update time (default: one year ago);
 * ``batch_size`` - page size, 1 to 100 (default 100);
 * ``auth_user`` and ``auth_password`` - basic authentication, used only when both are set;
-* ``base_url`` - API root for the HTTP transport;
-* ``transport`` - ``http`` (default) or ``replay``, which serves recorded responses
-  from the Parquet table at ``responses`` (the landed-page layout);
+* ``base_url`` - API root;
 * ``max_retries`` (default 3), ``backoff_seconds`` (default 5) and ``max_wait_seconds``
   (default 3600) bound the waits.
 
@@ -72,26 +70,6 @@ class HttpTransport:
             return err.code, dict(err.headers.items()), err.read().decode("utf-8", "replace")
 
 
-class ReplayTransport:
-    """Recorded responses served back in the order they were fetched."""
-
-    def __init__(self, options: dict, owner: str, repository: str):
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(options["responses"], filters=[("owner", "=", owner), ("repository", "=", repository)])
-        rows = sorted(table.to_pylist(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
-        self.pending: dict[int, list] = {}
-        for row in rows:
-            self.pending.setdefault(row["page"], []).append(row)
-
-    def fetch(self, owner: str, repository: str, since: str, page: int, per_page: int) -> tuple[int, dict, str]:
-        queue = self.pending.get(page) or []
-        if not queue:
-            return 200, {}, "[]"
-        row = queue.pop(0)
-        return row["status"], dict(row["headers"] or {}), row["body"]
-
-
 def _fetch_id(*parts) -> int:
     digest = hashlib.sha1("\x1f".join(str(p) for p in parts).encode()).digest()
     return int.from_bytes(digest[:8], "big", signed=True)
@@ -126,6 +104,10 @@ class IssueListingReader(DataSourceReader):
             raise ValueError("option 'repositories' names no owner/repository")
         return [RepositoryPartition(*name.split("/", 1)) for name in names]
 
+    def transport(self, partition: RepositoryPartition) -> HttpTransport:
+        """What fetches the pages of one repository."""
+        return HttpTransport(self.options)
+
     def read(self, partition: RepositoryPartition) -> Iterator[tuple]:
         opts = self.options
         batch = int(opts.get("batch_size", "100"))
@@ -136,10 +118,7 @@ class IssueListingReader(DataSourceReader):
         since = dt.datetime.fromisoformat(since_text.replace("Z", "+00:00"))
         retries, backoff = int(opts.get("max_retries", "3")), float(opts.get("backoff_seconds", "5"))
         max_wait = float(opts.get("max_wait_seconds", "3600"))
-        if opts.get("transport", "http") == "replay":
-            transport = ReplayTransport(opts, partition.owner, partition.repository)
-        else:
-            transport = HttpTransport(opts)
+        transport = self.transport(partition)
         page, failures = 1, 0
         while True:
             fetched_at = dt.datetime.now(dt.timezone.utc)

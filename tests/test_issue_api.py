@@ -7,21 +7,48 @@ import json
 import os
 
 from streamstats.operators import issues as I
-from streamstats.sources.issue_api import register
-from tests.conftest import read_rows, rows_of
+from streamstats.sources.issue_api import IssueListingReader, IssueListingSource
+from tests.conftest import rows_of
+
+
+def replay_source(recorded: list[dict]) -> type[IssueListingSource]:
+    """The issue-listing source with recorded responses, served in the order they were fetched."""
+    class ReplayTransport:
+        def __init__(self, owner: str, repository: str):
+            own = [r for r in recorded if (r["owner"], r["repository"]) == (owner, repository)]
+            self.pending = collections.defaultdict(list)
+            for row in sorted(own, key=lambda r: (r["fetched_at"], r["fetch_id"])):
+                self.pending[row["page"]].append(row)
+
+        def fetch(self, owner, repository, since, page, per_page):
+            if not self.pending[page]:
+                return 200, {}, "[]"
+            row = self.pending[page].pop(0)
+            return row["status"], dict(row["headers"] or {}), row["body"]
+
+    class ReplayReader(IssueListingReader):
+        def transport(self, partition):
+            return ReplayTransport(partition.owner, partition.repository)
+
+    class ReplaySource(IssueListingSource):
+        @classmethod
+        def name(cls):
+            return "issue_listing_replay"
+
+        def reader(self, schema):
+            return ReplayReader(dict(self.options))
+
+    return ReplaySource
 
 
 def test_replayed_listing_lands_the_recorded_pages(spark, small_dir):
-    register(spark)
-    path = os.path.join(small_dir, "issue_pages.parquet")
-    recorded = read_rows(small_dir, "issue_pages")
+    recorded = rows_of(spark.read.parquet(os.path.join(small_dir, "issue_pages.parquet")))
+    spark.dataSource.register(replay_source(recorded))
     repos = sorted({f"{r['owner']}/{r['repository']}" for r in recorded})
     landed = (
-        spark.read.format("issue_listing")
+        spark.read.format("issue_listing_replay")
         .option("repositories", ",".join(repos))
         .option("since", "2026-05-04T00:00:00Z")
-        .option("transport", "replay")
-        .option("responses", path)
         .option("backoff_seconds", "0")
         .option("max_wait_seconds", "0")
         .option("max_retries", "100")

@@ -65,8 +65,8 @@ def drop_repeated_lines(docs: DataFrame, run: int = 3, least_words: int = 50) ->
     A line goes if it lies in a run of at least ``run`` lines, or of fewer lines with
     ``least_words`` words or more together, whose equal stands earlier, by doc_id and
     then position, without overlapping it. Window minima over line hashes
-    serve as fingerprints; where a fingerprint recurs, the positions are joined on the
-    lines around it, so that a match reaches both ways as far as the lines agree.
+    serve as fingerprints; where a fingerprint recurs, the windows it stands for are
+    compared by content, and overlapping matches add up to longer ones.
 
     Lines compare without outer white space, and blank lines belong to the line above.
     Null texts stay null and have no lines; documents without an id count as the last

@@ -11,10 +11,11 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamstats.llm import chat, line_dedup, mixing, packing, quality, secret_scan, simhash, substring_dedup, url_filter, vector_search
+from streamstats.llm import chat, line_dedup, mixing, packing, personal_data, phrases, quality, secret_scan, simhash, substring_dedup, turn_repair, url_filter, vector_search
+from streamstats.llm.storage import stored
 
 #: Rules for pages by host and path beginning.
 BLOCKED_PAGES = [("net", "/"), ("example.com", "/de/")]
@@ -25,6 +26,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _count_of(kind: str, spans: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -46,12 +51,9 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets: counts and spans."""
     found = secret_scan.scan_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
 
-    def of_kind(kind: str):
-        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
-
     base = F.filter("secrets", lambda s: s["kind"] != "entropy")
     return found.select(
-        "doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind, *_ in secret_scan.KNOWN_FORMS],
+        "doc_id", *[_count_of(kind, "secrets").alias(f"n_{kind}") for kind, *_ in secret_scan.KNOWN_FORMS],
         F.sha2(secret_scan.span_list(base).cast("binary"), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"))
 
@@ -92,6 +94,46 @@ def formatted_turns(turns: DataFrame) -> DataFrame:
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of each conversation in ``turns``."""
+    plans = stored(turn_repair.plan_repairs(turns), "repair-plans")
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, seen = None, None
+        for batch in batches:
+            done = []
+            for conv_id, number, role, text in batch.itertuples(index=False):
+                if number == 0:
+                    if seen is not None:
+                        done.append((current, seen.hexdigest()))
+                    current, seen = conv_id, sha256()
+                seen.update(("\n" if number else "").encode() + f"{role}:{text}".encode("utf-8", "surrogatepass"))
+            yield pd.DataFrame(done, columns=["_conv", "digest"])
+        if seen is not None:
+            yield pd.DataFrame([(current, seen.hexdigest())], columns=["_conv", "digest"])
+
+    rows = turn_repair.repair_turns(turns, plans).withColumn("conv_id", F.col("conv_id").cast("string"))
+    digests = rows.mapInPandas(digest, "_conv string, digest string")
+    joined = plans.join(digests, F.col("conv_id").cast("string").eqNullSafe(F.col("_conv")), "left")
+    return joined.select(*plans.columns, F.coalesce("digest", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or terms that give it away: counts and spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    known = list(personal_data.KNOWN_FORMS)
+    base = F.filter("personal", lambda s: s["kind"].isin(known))
+    return found.select(
+        "doc_id", *[_count_of(kind, "personal").alias(f"n_{kind}") for kind in known],
+        F.sha2(personal_data.span_list(base).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("personal")).alias("spans"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which url rule decides on each page, and how."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")

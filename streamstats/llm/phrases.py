@@ -14,8 +14,8 @@ from streamstats.llm.storage import stored
 
 #: Capitals A-Z become small letters, a tab a space, and what ends a piece of text a line feed.
 FOLDED = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\x0b\x0c\r", bytes(range(97, 123)) + b" " + b"\n" * 9)
-#: Different keys that a task counts at a time before it hands them on.
-HELD = 1 << 21
+#: Different keys that a task counts before it hands them on, and positions it looks at together.
+HELD = 1 << 20
 
 
 def pieces(text: str | None) -> list[bytes]:
@@ -87,6 +87,14 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, np.bincount(place, weights=counts, minlength=len(found)).astype(np.int64)
 
 
+def _portions(batch: pd.DataFrame) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """The languages and codes of whole texts, about :data:`HELD` codes at a time."""
+    codes = [np.frombuffer(c, dtype=np.int32) for c in batch["codes"]]
+    portion = np.cumsum([len(c) for c in codes]) // HELD
+    for at in np.split(np.arange(len(codes)), np.flatnonzero(np.diff(portion)) + 1):
+        yield [batch["lang"].iloc[i] for i in at], [codes[i] for i in at]
+
+
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> DataFrame:
     """(lang, words, a, n): phrases of up to ``longest`` words found ``least`` times or more in the texts
     of a language, their count ``a``, and the language's number of words ``n``.
@@ -150,10 +158,9 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> Dat
         def count_candidates(batches: Iterator[pd.DataFrame], depth: int = length - 1, sent=sent) -> Iterator[pd.DataFrame]:
             trie, roots = sent.value
             keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-            for batch in batches:
-                codes = [np.frombuffer(c, dtype=np.int32) for c in batch["codes"]]
+            for lang, codes in (part for batch in batches for part in _portions(batch)):
                 flat = np.concatenate([*codes, np.zeros(depth, dtype=np.int32)])
-                state = np.repeat(batch["lang"].map(roots).to_numpy(dtype=np.int64), [len(c) for c in codes])
+                state = np.repeat(np.array([roots[x] for x in lang], dtype=np.int64), [len(c) for c in codes])
                 for at in range(depth):
                     state = trie.step(state, flat[at:at + len(state)])
                 both = (state[:-1] > 0) & (state[1:] > 0)

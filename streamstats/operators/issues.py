@@ -256,30 +256,28 @@ def next_cursors(pages: DataFrame, batch_size: int = MAX_BATCH) -> DataFrame:
 
 
 def replay_cursors(pages: DataFrame, start: str | dt.datetime, batch_size: int = MAX_BATCH) -> DataFrame:
-    """The cursor after every page row of each repository, replayed in (fetched_at, fetch_id) order.
-
-    The cursor starts at (``start``, page 1). A full page adds one to the page;
-    any other page resets it to 1 and moves ``since`` one second past its newest
-    valid update, if it has one. Both parts are running maxima in fetch order:
-    ``since`` comes from the latest move so far, and the page counts full pages
-    since the latest short one. Fetch order is a dense position from a range-
-    partitioned sort and the maxima are taken block-wise, so a repository with
-    most of the responses still spreads over many tasks.
+    """The cursor after every response of each repository, replayed in (fetched_at, fetch_id) order.
+
+    The cursor starts at (``start``, page 1). A failed response, or a body that is no
+    array, leaves it as it is. A full page adds one to the page; any other page, even an
+    empty one, resets it to 1 and moves ``since`` one second past the newest valid update
+    of the latest page so far that has any. Fetch order is a dense position from a range-
+    partitioned sort, and what is carried along it is taken block-wise, so a repository
+    with most of the responses still spreads over many tasks.
     """
     size = check_batch_size(batch_size)
-    origin = F.lit(check_since(start))
-    rows = ordered_positions(_page_summaries(pages), REPOSITORY, ["fetched_at", "fetch_id"], name="_i")
-    short = F.col("n_items") != size
-    moved = F.when(short & F.col("newest").isNotNull(),
-                   F.struct(F.col("_i"), (F.col("newest") + F.expr("INTERVAL 1 SECOND")).alias("since")))
-    maxima = running_max(rows, REPOSITORY, "_i", {"_last_short": F.when(short, F.col("_i")), "_last_move": moved})
-    return maxima.select(
+    summaries = _page_summaries(pages).select("fetch_id", "n_items", "newest")
+    responses = pages.select("fetch_id", *REPOSITORY, "fetched_at").join(summaries, "fetch_id", "left")
+    rows = ordered_positions(responses, REPOSITORY, ["fetched_at", "fetch_id"], name="_i")
+    newest = F.when(F.col("newest").isNotNull(), F.struct("_i", "newest"))
+    carried = running_max(rows, REPOSITORY, "_i", {"_known": newest}, sums={"_full": (F.col("n_items") == size).cast("int")})
+    reset = F.when(F.col("n_items") != size, F.struct("_i", F.col("_known.newest").alias("newest"), F.col("_full").alias("full")))
+    steps = running_max(carried, REPOSITORY, "_i", {"_reset": reset})
+    return steps.select(
         "fetch_id",
         *REPOSITORY,
-        F.coalesce(F.col("_last_move.since"), origin).alias("since"),
-        F.when(short, F.lit(1)).otherwise(F.col("_i") - F.coalesce(F.col("_last_short"), F.lit(-1)) + 1).cast("int").alias(
-            "next_page"
-        ),
+        F.coalesce(F.col("_reset.newest") + F.expr("INTERVAL 1 SECOND"), F.lit(check_since(start))).alias("since"),
+        (F.col("_full") - F.coalesce(F.col("_reset.full"), F.lit(0)) + 1).cast("int").alias("next_page"),
     )
 
 

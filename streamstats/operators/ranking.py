@@ -38,28 +38,30 @@ def ordered_positions(df: DataFrame, group: list[str], order: list[str], name: s
 
 
 def running_max(df: DataFrame, group: list[str], position: str, values: dict[str, Column],
-                block: int = 1 << 16) -> DataFrame:
+                block: int = 1 << 16, sums: dict[str, Column] | None = None) -> DataFrame:
     """``df`` with, for each name in ``values``, the maximum of that column over
-    the rows of the same group at or before this row's ``position``.
+    the rows of the same group at or before this row's ``position``, and for each
+    name in ``sums`` the sum of that column over them.
 
     ``position`` is a dense 0-based index within the group (see
     :func:`ordered_positions`). Positions are cut into blocks: a window per
-    (group, block) gives the maximum inside the block, a window over the small
-    table of block maxima gives the maximum of all earlier blocks, and a join
+    (group, block) gives the value inside the block, a window over the small
+    table of block values gives that of all earlier blocks, and a join
     combines the two; no group is gathered whole into one task.
     """
-    names = list(values)
-    blocked = df.select("*", *[col.alias(f"_v_{n}") for n, col in values.items()]).withColumn(
+    sums = sums or {}
+    folds = {n: F.max for n in values} | {n: F.sum for n in sums}
+    blocked = df.select("*", *[col.alias(f"_v_{n}") for n, col in (values | sums).items()]).withColumn(
         "_blk", F.expr(f"{position} div {int(block)}")
     ).repartition(*group, "_blk")
     inside = Window.partitionBy(*group, "_blk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    within = blocked.select("*", *[F.max(f"_v_{n}").over(inside).alias(f"_in_{n}") for n in names])
-    per_block = blocked.groupBy(*group, "_blk").agg(*[F.max(f"_v_{n}").alias(f"_bm_{n}") for n in names])
+    within = blocked.select("*", *[fold(f"_v_{n}").over(inside).alias(f"_in_{n}") for n, fold in folds.items()])
+    per_block = blocked.groupBy(*group, "_blk").agg(*[fold(f"_v_{n}").alias(f"_bm_{n}") for n, fold in folds.items()])
     earlier = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_block.select(*group, "_blk", *[F.max(f"_bm_{n}").over(earlier).alias(f"_pre_{n}") for n in names])
+    prefix = per_block.select(*group, "_blk", *[fold(f"_bm_{n}").over(earlier).alias(f"_pre_{n}") for n, fold in folds.items()])
     joined = within.join(prefix, [*group, "_blk"])
-    out = joined.select(
+    return joined.select(
         *[F.col(c) for c in df.columns],
-        *[F.greatest(F.col(f"_in_{n}"), F.col(f"_pre_{n}")).alias(n) for n in names],
+        *[F.greatest(F.col(f"_in_{n}"), F.col(f"_pre_{n}")).alias(n) for n in values],
+        *[(F.coalesce(F.col(f"_in_{n}"), F.lit(0)) + F.coalesce(F.col(f"_pre_{n}"), F.lit(0))).alias(n) for n in sums],
     )
-    return out

@@ -128,35 +128,60 @@ def _page_rows(pages):
     return rows
 
 
-def test_cursor_replay_and_next(spark, folder, pages):
+def _replayed(pages, size, start):
+    """Each response's cursor: failed ones keep it, full pages turn the page, others move on from the last known update."""
+    found, state, arrays = {}, {}, _page_rows(pages)
+    for p in sorted(pages, key=lambda p: (p["fetched_at"], p["fetch_id"])):
+        since, page, known = state.get((p["owner"], p["repository"]), (start, 1, None))
+        if p["fetch_id"] in arrays:
+            _, n, newest = arrays[p["fetch_id"]]
+            known = known if newest is None else dt.datetime.fromtimestamp(newest / 1000, UTC) + dt.timedelta(seconds=1)
+            since, page = (since, page + 1) if n == size else (known or since, 1)
+        state[p["owner"], p["repository"]] = since, page, known
+        found[p["fetch_id"]] = since, page
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_cursor_replay(spark, data_root, scale):
     start = dt.datetime(2026, 5, 4, tzinfo=UTC)
+    pages = read_rows(f"{data_root}/{scale}", "issue_pages")
     for size in (100, 3):
-        per_repo = collections.defaultdict(list)
-        for fetch_id, (p, n, newest) in _page_rows(pages).items():
-            per_repo[(p["owner"], p["repository"])].append((p["fetched_at"], fetch_id, n, newest, p))
-        want_replay, want_next = {}, {}
-        for repo, steps in per_repo.items():
-            since, page = start, 1
-            for _, fetch_id, n, newest, p in sorted(steps, key=lambda s: (s[0], s[1])):
-                if n == size:
-                    page += 1
-                else:
-                    page = 1
-                    if newest is not None:
-                        since = dt.datetime.fromtimestamp(newest / 1000, UTC) + dt.timedelta(seconds=1)
-                want_replay[fetch_id] = (since, page)
-            _, _, n, newest, p = max(steps, key=lambda s: (s[0], s[1]))
-            if n == size:
-                want_next[repo] = (p["since"].astimezone(UTC), p["page"] + 1)
-            else:
-                moved = dt.datetime.fromtimestamp(newest / 1000, UTC) + dt.timedelta(seconds=1) if newest else None
-                want_next[repo] = (moved or p["since"].astimezone(UTC), 1)
         got = {r["fetch_id"]: (r["since"].replace(tzinfo=UTC), r["next_page"])
-               for r in rows_of(issues.issue_cursor_replay(spark, folder, size, start))}
-        assert got == want_replay
+               for r in rows_of(issues.issue_cursor_replay(spark, f"{data_root}/{scale}", size, start))}
+        assert got == _replayed(pages, size, start)
+        assert len(got) == len(pages)
+
+
+def test_cursor_replay_outlives_failed_and_empty_pages(spark):
+    """Made-up responses: a full page, a failure, a body that is no array, an empty page, a failure."""
+    start = dt.datetime(2026, 5, 4, tzinfo=UTC)
+    user = {"url": "u", "html_url": "h", "login": "l", "id": 1}
+    issue = {"url": "u", "html_url": "h", "title": "t", "state": "open", "number": 1, "user": user,
+             "created_at": "2026-05-04T01:00:00Z", "updated_at": "2026-05-04T02:00:00Z"}
+    bodies = [(200, json.dumps([issue])), (500, "[]"), (200, "{}"), (200, "[]"), (403, "no")]
+    rows = [(i, "o", "r", start, 1, status, {}, body, start + dt.timedelta(minutes=i)) for i, (status, body) in enumerate(bodies)]
+    replayed = I.replay_cursors(spark.createDataFrame(rows, ISSUE_PAGE_SCHEMA), start, 1)
+    moved = dt.datetime(2026, 5, 4, 2, 0, 1, tzinfo=UTC)
+    assert {r["fetch_id"]: (r["since"].replace(tzinfo=UTC), r["next_page"]) for r in rows_of(replayed)} == {
+        0: (start, 2), 1: (start, 2), 2: (start, 2), 3: (moved, 1), 4: (moved, 1)}
+
+
+def test_next_cursor(spark, folder, pages):
+    for size in (100, 3):
+        latest = {}
+        for fetch_id, (p, n, newest) in _page_rows(pages).items():
+            step = (p["fetched_at"], fetch_id, n, newest, p)
+            latest[p["owner"], p["repository"]] = max(latest.get((p["owner"], p["repository"]), step), step, key=lambda s: s[:2])
+        want = {}
+        for repo, (_, _, n, newest, p) in latest.items():
+            since = p["since"].astimezone(UTC)
+            if n != size and newest is not None:
+                since = dt.datetime.fromtimestamp(newest / 1000, UTC) + dt.timedelta(seconds=1)
+            want[repo] = (since, p["page"] + 1 if n == size else 1)
         got = {(r["owner"], r["repository"]): (r["since"].replace(tzinfo=UTC), r["next_page"])
                for r in rows_of(issues.issue_next_cursor(spark, folder, size))}
-        assert got == want_next
+        assert got == want
 
 
 def test_rate_limit_waits(spark, data_root):

@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
+#: Comes after all documents.
+LAST = np.iinfo(np.int64).max
+
+
 class Bits:
     """A bit vector that counts the ones before any position."""
 
@@ -35,7 +39,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
 class FMIndex:
     """The passages of some documents, as a wavelet tree over their sorted suffixes' preceding words.
 
-    ``passages`` are arrays of word codes and ``owners`` the documents they come from.
+    ``passages`` are arrays of word codes and ``owners`` the first documents that hold them.
     """
 
     def __init__(self, passages: list[np.ndarray], owners: list[int]):
@@ -46,7 +50,11 @@ class FMIndex:
         inner[ends - 1] = False
         text[inner] = np.searchsorted(self.words, np.concatenate(passages)) + 1
         order = suffix_order(text)
-        self.owner = np.repeat(np.array(owners), np.diff(np.r_[0, ends]))[order]
+        least = np.repeat(np.array(owners, dtype=np.int64), np.diff(np.r_[0, ends]))[order]
+        self.first_owners = [least]  # of 1, 2, 4, ... suffixes in a row
+        while 2 * len(self.first_owners[-1]) > len(least) + 1:
+            reach = 1 << len(self.first_owners) - 1
+            self.first_owners.append(np.minimum(self.first_owners[-1][:-reach], self.first_owners[-1][reach:]))
         self.size = len(text)
         preceding = text[order - 1]
         n_symbols = len(self.words) + 1
@@ -70,42 +78,62 @@ class FMIndex:
             at = np.where(code >> shift & 1, ones + zeros, at - ones)
         return at + self.base[symbol]
 
-    def matches(self, queries: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(query, start, end, owner) of the stretches of ``least`` or more words that the index holds.
+    def first_owner(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The first document among the suffixes from ``low`` up to ``high``; beyond all documents if there are none."""
+        found = np.full(len(low), LAST, dtype=np.int64)
+        power = np.frexp(np.maximum(high - low, 1).astype(np.float64))[1] - 1
+        for k in np.unique(power).tolist():
+            own = np.flatnonzero((power == k) & (low < high))
+            table = self.first_owners[k]
+            found[own] = np.minimum(table[low[own]], table[high[own] - (1 << k)])
+        return found
+
+    def matches(self, queries: list[np.ndarray], least: int, before: np.ndarray | None = None,
+                probe: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(query, start, end, owner) of the stretches of ``least`` or more words that a document of the index
+        holds, for each query one that comes before ``before``. ``owner`` is the first such document.
 
-        For each query the search runs from its end to its start and extends the match by
-        one word at a time. Where that fails, it reports the match if it is long enough
-        and starts again at the next end that a new match of that length could have.
-        Together the stretches cover every ``least`` words in a row that occur in the
-        index; ``owner`` is the first document that holds the stretch.
+        Each query is searched from its end to its start, all queries at once. A window of
+        ``least`` words is probed first: its first ``probe`` words are searched backwards,
+        and where they fail, no window that holds the failing words needs a look. If they
+        are found, the search starts again at the window's end and extends the match by one
+        word at a time, for as long as an earlier document holds it. Together the stretches
+        cover every ``least`` words in a row that occur in an earlier document.
         """
         if not queries:
             return (np.zeros(0, dtype=np.int64),) * 4
+        probe = min(probe, least - 1)
         flat = np.concatenate(queries)
         place = np.minimum(np.searchsorted(self.words, flat), len(self.words) - 1)
         symbols = np.where(self.words[place] == flat, place + 1, 0)
         stop = np.cumsum([len(q) for q in queries])
         start = np.r_[0, stop[:-1]]
+        limits = np.full(len(queries), LAST) if before is None else np.asarray(before, dtype=np.int64)
         lane = np.flatnonzero(stop - start >= least)
-        begin, end = start[lane], stop[lane]
-        at, low, high = end.copy(), np.zeros(len(lane), dtype=np.int64), np.full(len(lane), self.size)
-        found: list[tuple[np.ndarray, ...]] = []
+        end, probing = stop[lane], np.full(len(lane), probe > 0)
+        at = end - (least - probe) * probing
+        low, high = np.zeros(len(lane), dtype=np.int64), np.full(len(lane), self.size)
+        found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, dtype=np.int64),) * 4]
         while len(lane):
             symbol = symbols[at - 1]
             bounds = self.step_back(np.r_[symbol, symbol], np.r_[low, high])
-            new_low, new_high = bounds[:len(lane)], bounds[len(lane):]
-            longer = (symbol > 0) & (new_low < new_high)
-            at = at - longer
-            low, high = np.where(longer, new_low, low), np.where(longer, new_high, high)
-            over = ~longer | (at == begin)
-            if over.any():
-                report = over & (end - at >= least)
-                found.append((lane[report], at[report], end[report], low[report], high[report]))
-                next_end = np.where(symbol == 0, at - 1, np.minimum(at - 1 + least, end - 1))
-                end = np.where(over, next_end, end)
-                low, high, moved = np.where(over, 0, low), np.where(over, self.size, high), np.where(over, end, at)
-                go = ~over | ((at > begin) & (end - begin >= least))
-                lane, begin, end, at, low, high = lane[go], begin[go], end[go], moved[go], low[go], high[go]
-        query, at, end, low, high = (np.concatenate(x) for x in zip(*found))
-        owner = np.array([self.owner[a:b].min() for a, b in zip(low, high)], dtype=np.int64)
+            new_low, new_high = bounds[:len(lane)], np.where(symbol > 0, bounds[len(lane):], 0)
+            held = self.first_owner(new_low, new_high) < limits[lane]
+            at, low, high = at - held, np.where(held, new_low, low), np.where(held, new_high, high)
+            passed = held & probing & (at == end - least)
+            over = ~held | (~probing & (at == start[lane]))
+            report = np.flatnonzero(over & ~probing & (end - at >= least))
+            if len(report):
+                found.append((lane[report], at[report], end[report], self.first_owner(low[report], high[report])))
+            if over.any() or passed.any():
+                # Windows that hold the word before ``at`` and reach as far as the search began are out.
+                last = np.where(probing, end - least + probe, end) - 1
+                end = np.where(over, np.minimum(last, at - 1 + least), end)
+                probing = np.where(over, probe > 0, probing & ~passed)
+                fresh = over | passed
+                at = np.where(fresh, end - (least - probe) * probing, at)
+                low, high = np.where(fresh, 0, low), np.where(fresh, self.size, high)
+                go = end - start[lane] >= least
+                lane, end, at, low, high, probing = (x[go] for x in (lane, end, at, low, high, probing))
+        query, at, end, owner = (np.concatenate(x) for x in zip(*found))
         return query, at - start[query], end - start[query], owner

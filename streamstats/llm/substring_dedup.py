@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from streamstats.llm.expressions import row_key
 from streamstats.llm.fm_index import FMIndex
@@ -21,8 +21,6 @@ STRETCH = 1024
 FACTOR = 0x9E3779B97F4A7C15
 LAST_ID = (1 << 63) - 1
 
-SPAN_TYPE = "array<struct<start:int,end:int>>"
-
 
 def split_words(text: str | None) -> list[bytes]:
     """Words between ASCII white space, as UTF-8."""
@@ -55,28 +53,29 @@ def window_anchors(codes: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _stretches(hit: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """(start, end) of the runs of true values, cut after ``most``."""
-    edges = np.flatnonzero(np.diff(np.r_[False, hit, False]))
-    for a, b in edges.reshape(-1, 2).tolist():
-        for start in range(a, b, most):
-            yield start, min(start + most, b)
+def _stretches(anchors: np.ndarray, shared: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(start, end) of the runs of windows with one and the same anchor among ``shared``, cut after :data:`STRETCH`."""
+    edges = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1], True]) if len(anchors) else np.zeros(1, dtype=np.int64)
+    hit = np.isin(anchors[edges[:-1]], shared)
+    for a, b in zip(edges[:-1][hit].tolist(), edges[1:][hit].tolist()):
+        for start in range(a, b, STRETCH):
+            yield start, min(start + STRETCH, b)
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 1 << 20, group_words: int = 1 << 21) -> DataFrame:
-    """(_key, spans): where rows of ``docs`` (_key, doc, text) repeat a document of smaller ``doc``.
+def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 1 << 19) -> DataFrame:
+    """(_key, start, end): where rows of ``docs`` (_key, doc, text) repeat a document of smaller ``doc``.
 
-    Spans are word positions and cover exactly the windows of ``window`` words that also
-    stand in an earlier document.
+    Positions count words. Together the spans of a row cover exactly its windows of
+    ``window`` words that also stand in an earlier document.
 
-    1. Every window has an anchor gram. Windows whose anchor no other document holds are
-       unique and are not looked at again; of the others, a hash finds those that recur
-       and the first document of each. Both are aggregates, so a passage that a third of
-       all documents share is combined before it is shuffled.
-    2. The first occurrences of recurring windows are indexed, sharded by their document,
-       so each recurring passage is indexed once.
-    3. The later occurrences stream through the index of their shard, which confirms them
-       word by word. A shard with many of them is copied to several tasks, each with a part.
+    1. Every window has an anchor gram, and equal windows have equal ones. Windows whose
+       anchor no other document holds are unique and are not looked at again.
+    2. The stretches of text around the other anchors are dealt to shards by anchor.
+       Copies of a stretch are combined before they are shuffled and belong to the first
+       document with it, so a passage that a third of all documents share is held once.
+    3. Each shard indexes its stretches and streams them through the index, which reports
+       what an earlier document holds. A stretch is asked for twice if it has copies: for
+       its first document, and for all later ones.
     """
     own = docs.select("_key", "doc", "text")
 
@@ -87,74 +86,41 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 1 << 20
             yield pd.DataFrame({"_key": np.repeat(batch["_key"].to_numpy(), n), "doc": np.repeat(batch["doc"].to_numpy(), n),
                                 "anchor": np.concatenate(found).view(np.int64)})
 
-    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, doc, text, shared in batch[["_key", "doc", "text", "shared"]].itertuples(index=False):
                 codes = word_codes(split_words(text))
-                hit = np.isin(window_anchors(codes, window), np.asarray(shared).view(np.uint64))
-                rows += [(key, doc, a, codes[a:b + window - 1].tobytes()) for a, b in _stretches(hit, STRETCH)]
-            yield pd.DataFrame(rows, columns=["_key", "doc", "start", "codes"])
-
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [rolling_hashes(np.frombuffer(c, dtype=np.uint64), window) for c in batch["codes"]]
-            n = np.array([len(x) for x in found], dtype=np.int64)
-            if n.sum():
-                yield pd.DataFrame({
-                    "hash": np.concatenate(found).view(np.int64), "doc": np.repeat(batch["doc"].to_numpy(), n),
-                    "stretch": np.repeat(batch["stretch"].to_numpy(), n),
-                    "nth": np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)})
-
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, doc, start, codes, recurring in batch[["_key", "doc", "start", "codes", "recurring"]].itertuples(index=False):
-                codes = np.frombuffer(codes, dtype=np.uint64)
-                nth = np.array([r["nth"] for r in recurring])
-                first = np.array([r["first"] for r in recurring])
-                cut = np.flatnonzero((np.diff(nth) != 1) | (np.diff(first) != 0)) + 1
-                for a, b in zip(np.r_[0, cut], np.r_[cut, len(nth)]):
-                    for at in range(int(nth[a]), int(nth[b - 1]) + 1, 256):
-                        to = min(at + 256, int(nth[b - 1]) + 1) + window - 1
-                        rows.append((key, doc, start + at, int(first[a]), to - at, codes[at:to].astype(np.uint32).tobytes()))
-            yield pd.DataFrame(rows, columns=["_key", "doc", "start", "first", "n", "codes"])
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        codes = [np.frombuffer(c, dtype=np.uint32) for c in group["codes"]]
-        home = (group["first"] == group["doc"]).to_numpy()
-        asked = group[~home].reset_index(drop=True)
-        if not home.any() or asked.empty:
-            return pd.DataFrame({"_key": [], "start": [], "end": []}).astype("int64")
-        index = FMIndex([codes[i] for i in np.flatnonzero(home)], group["doc"][home].tolist())
-        query, start, end, owner = index.matches([codes[i] for i in np.flatnonzero(~home)], window)
-        rows = asked.iloc[query]
-        out = pd.DataFrame({"_key": rows["_key"].to_numpy(), "start": rows["start"].to_numpy() + start,
-                            "end": rows["start"].to_numpy() + end})
-        return out[owner < rows["doc"].to_numpy()]
+                found = window_anchors(codes, window)
+                short = codes.astype(np.uint32)
+                for a, b in _stretches(found, np.asarray(shared).view(np.uint64)):
+                    held = short[a:b + window - 1].tobytes()
+                    rows.append((key, doc, a, found[a].view(np.int64), xxh64_intdigest(held) - (1 << 63), held))
+            yield pd.DataFrame(rows, columns=["_key", "doc", "start", "anchor", "content", "codes"])
+
+    def search(shard: pd.DataFrame) -> pd.DataFrame:
+        codes = [np.frombuffer(c, dtype=np.uint32) for c in shard["codes"]]
+        first, copied = shard["first"].to_numpy(), np.flatnonzero(shard["first"] < shard["last"])
+        asked = np.r_[np.arange(len(codes)), copied]
+        query, start, end, _ = FMIndex(codes, first).matches(
+            [codes[i] for i in asked], window, np.r_[first, first[copied] + 1])
+        rows = shard.iloc[asked[query]]
+        return pd.DataFrame({"anchor": rows["anchor"].to_numpy(), "content": rows["content"].to_numpy(),
+                             "first": rows["first"].to_numpy(), "later": query >= len(codes), "from": start, "to": end})
 
     grams = stored(own.mapInPandas(anchors, "_key long, doc long, anchor long"), "passage-anchors")
     shared = grams.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b").select("anchor")
     per_row = grams.join(shared, "anchor", "left_semi").groupBy("_key").agg(F.collect_set("anchor").alias("shared"))
-    stretches = stored(own.join(per_row, "_key").mapInPandas(
-        candidates, "_key long, doc long, start int, codes binary").withColumn(
-        "stretch", F.monotonically_increasing_id()), "passage-candidates")
-    seen = stretches.select("doc", "stretch", "codes").mapInPandas(windows, "hash long, doc long, stretch long, nth int")
-    first = seen.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    recurring = seen.join(first.select("hash", "first"), "hash").groupBy("stretch").agg(
-        F.sort_array(F.collect_list(F.struct("nth", "first"))).alias("recurring"))
-    found = stored(stretches.join(recurring, "stretch").mapInPandas(
-        passages, "_key long, doc long, start int, first long, n int, codes binary"), "passages")
-    home = F.col("first") == F.col("doc")
-    indexed = found.agg(F.sum(F.when(home, F.col("n")))).first()[0] or 0
-    sharded = found.withColumn("shard", F.pmod(F.xxhash64("first"), F.lit(indexed // shard_words + 1)))
-    parts = stored(sharded.filter(~home).groupBy("shard").agg(
-        F.ceil(F.sum("n") / group_words).cast("int").alias("parts")), "passage-parts")
-    part = F.pmod(F.xxhash64("_key", "start"), F.col("parts")).cast("int")
-    dealt = sharded.join(parts, "shard").withColumn(
-        "part", F.explode(F.when(home, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))))
-    spans = dealt.groupBy("shard", "part").applyInPandas(search, "_key long, start int, end int")
-    return spans.groupBy("_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    # Sorted at every size: a broadcast that only small inputs allow would tell nothing of large ones.
+    places = stored(own.join(per_row.hint("merge"), "_key").mapInPandas(
+        stretches, "_key long, doc long, start int, anchor long, content long, codes binary"), "passage-stretches")
+    words = (places.agg(F.sum(F.length("codes"))).first()[0] or 0) // 4
+    held = places.groupBy("anchor", "content", "codes").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(words // shard_words + 1))
+    found = stored(held.withColumn("shard", shard).groupBy("shard").applyInPandas(
+        search, "anchor long, content long, first long, later boolean, from int, to int"), "passage-matches")
+    spans = places.drop("codes").join(found, ["anchor", "content"]).filter(F.col("later") == (F.col("doc") > F.col("first")))
+    return spans.select("_key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -169,13 +135,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     results = {"kept_text": "string", "n_words": "long", "n_removed": "long"}
     keyed = docs.drop(*results).withColumn("_key", row_key())
+    # Stored before they are grouped, so that Spark can split the join where one passage is everywhere.
     spans = stored(repeated_spans(keyed.select(
         "_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"), "text"), window), "passage-spans")
+    per_row = spans.groupBy("_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, own in zip(batch["text"], batch.pop("spans")):
+            for text, own in zip(batch["text"], batch.pop("_spans")):
                 words = split_words(text)
                 n_words.append(len(words))
                 if own is not None:
@@ -188,6 +156,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 n_removed.append(n_words[-1] - len(words))
             yield batch.assign(kept_text=kept, n_words=n_words, n_removed=n_removed)
 
-    joined = keyed.join(spans, "_key", "left").drop("_key")
+    joined = keyed.join(per_row.hint("merge"), "_key", "left").drop("_key")
     schema = ", ".join(f"`{n}` {t}" for n, t in [*keyed.drop("_key").dtypes, *results.items()])
     return joined.mapInPandas(remove, schema)

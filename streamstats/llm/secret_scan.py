@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamstats.llm.expressions import let
+from streamstats.llm.expressions import find_all, let, scan
 
 #: Known forms in report order: name, pattern, the group whose length counts, its least length.
 KNOWN_FORMS = (
@@ -43,34 +43,40 @@ ALLOWED = (
 )
 
 
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
+
+
 def find_spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Matches of ``pattern`` as structs (start, rank, end, kind, found), leftmost first, in code points.
 
-    The text between matches and the matches themselves alternate, so their lengths add
-    up to the positions. Matches whose ``group`` is shorter than ``least`` are dropped.
+    Matches whose ``group`` is shorter than ``least`` are dropped.
     """
-    regex = F.lit(pattern)
+    def counted(found: Column) -> Column:
+        return F.regexp_extract(found, pattern, group) if group else found
+
+    long = F.filter(find_all(text, pattern), lambda m: F.length(counted(m["found"])) >= least)
+    return F.transform(long, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"),
+        m["found"].alias("found")))
+
 
-    def located(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        measured = F.arrays_zip(
-            found.alias("found"), F.regexp_extract_all(text, regex, F.lit(group)).alias("counted"),
-            F.transform(gaps, F.length).alias("gap"))
-        measured = F.slice(measured, 1, F.size(found))
-        none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,found:string>>")
+def _apart(candidates: Column, base: Column) -> Column:
+    """The candidates that overlap no span of ``base``, found in one walk forwards and one backwards."""
+    def is_candidate(span: Column) -> Column:
+        return span["rank"] == len(KNOWN_FORMS)
 
-        def step(a: Column, m: Column) -> Column:
-            start = a["at"] + m["gap"]
-            end = start + F.length(m["found"])
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-                            m["found"].alias("found"))
-            spans = F.when(F.length(m["counted"]) < least, a["spans"]).otherwise(F.concat(a["spans"], F.array(span)))
-            return F.struct(end.alias("at"), spans.alias("spans"))
+    def forwards(end: Column, span: Column) -> tuple[Column, Column]:
+        free = F.when(is_candidate(span) & (span["start"] < end), None).otherwise(span)
+        return F.when(is_candidate(span), end).otherwise(F.greatest(end, span["end"])), free
 
-        return F.when(F.size(found) == 0, none).otherwise(
-            F.aggregate(measured, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda a: a["spans"]))
+    def backwards(start: Column, span: Column) -> tuple[Column, Column]:
+        free = F.when(is_candidate(span) & (span["end"] > start), None).otherwise(span)
+        return F.when(is_candidate(span), start).otherwise(F.least(start, span["start"])), free
 
-    return let(F.regexp_extract_all(text, regex, F.lit(0)), located)
+    none = F.array().cast(SPANS)
+    merged = scan(F.sort_array(F.concat(base, candidates)), F.lit(0), forwards, none)
+    left = scan(F.reverse(F.filter(merged, lambda s: s.isNotNull())), F.lit((1 << 31) - 1), backwards, none)
+    return F.when(F.size(base) == 0, candidates).otherwise(F.filter(left, lambda s: s.isNotNull() & is_candidate(s)))
 
 
 def peak_entropy(candidate: Column, window: int = 20, limits: tuple[tuple[str, float], ...] = (("", 0.0),)) -> Column:
@@ -136,8 +142,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] =
     candidates = find_spans(value, "entropy", len(KNOWN_FORMS), CANDIDATE, 0, 20)
 
     def added(base: Column) -> Column:
-        fresh = F.filter(candidates, lambda c: ~F.exists(
-            base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])) & _looks_random(c["found"], allowed))
+        fresh = F.filter(_apart(candidates, base), lambda c: _looks_random(c["found"], allowed))
         return F.sort_array(F.concat(base, fresh))
 
     return docs.withColumn("secrets", let(known, added))

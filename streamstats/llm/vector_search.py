@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,7 @@ class VantageTree:
 
     def __init__(self, points: np.ndarray, leaf: int = 512):
         self.points, self.leaf = points, leaf
+        self.slack = 1e-7 * (1 + np.abs(points).max(initial=0))  # rounding in the distances
         self.root = self._build(np.arange(len(points)))
 
     def _build(self, rows: np.ndarray) -> tuple:
@@ -42,9 +45,30 @@ class VantageTree:
 
     def nearest(self, queries: np.ndarray, k: int, relax: float = 1.0) -> np.ndarray:
         """For each query the rows of its ``k`` nearest points, in no order; -1 where there are fewer."""
+        return self._search(queries, k, relax)[0]
+
+    def as_near(self, queries: np.ndarray, k: int, relax: float = 1.0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(queries, rows), leaf by leaf: the ``k`` nearest points, and all that are as near as the last of them."""
+        reach = self._search(queries, k, relax)[1].max(axis=1) + self.slack
+
+        def visit(node: tuple, who: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            if not len(who):
+                return
+            if len(node) == 1:
+                query, point = np.nonzero(self._distances(queries[who], node[0]) <= reach[who][:, None])
+                yield who[query], node[0][point]
+                return
+            vantage, radius, inside, outside = node
+            gap = self._distances(queries[who], np.array([vantage]))[:, 0] - radius
+            yield from visit(inside, who[(gap < 0) | (gap * relax <= reach[who])])
+            yield from visit(outside, who[(gap >= 0) | (-gap * relax <= reach[who])])
+
+        return visit(self.root, np.arange(len(queries)))
+
+    def _search(self, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and distances of the ``k`` nearest points."""
         found = np.full((len(queries), k), -1)
         reach = np.full((len(queries), k), np.inf)
-        slack = 1e-7 * (1 + np.abs(self.points).max(initial=0))  # rounding in the distances
 
         def visit(node: tuple, who: np.ndarray) -> None:
             if not len(who):
@@ -61,12 +85,21 @@ class VantageTree:
             near = gap < 0
             visit(inside, who[near])
             visit(outside, who[~near])
-            open_side = np.abs(gap) * relax <= reach[who].max(axis=1) + slack
+            open_side = np.abs(gap) * relax <= reach[who].max(axis=1) + self.slack
             visit(outside, who[near & open_side])
             visit(inside, who[~near & open_side])
 
         visit(self.root, np.arange(len(queries)))
-        return found
+        return found, reach
+
+
+def _best(query: np.ndarray, point: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
+    """The ``k`` points of each query with the highest scores, ties to the smallest of ``ids``."""
+    order = np.lexsort((ids[point], -score, query))
+    query, point, score = query[order], point[order], score[order]
+    first = np.flatnonzero(np.r_[True, query[1:] != query[:-1]]) if len(query) else np.zeros(0, dtype=np.int64)
+    nth = np.arange(len(query)) - np.repeat(first, np.diff(np.r_[first, len(query)]))
+    return [x[nth < k] for x in (query, point, score)]
 
 
 def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
@@ -76,6 +109,7 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     One more coordinate brings all vectors to the length of the longest, so that the
     largest inner product becomes the least distance. Equal vectors are one point of the
     tree, which stands for their k + 1 smallest ids: no others can be among the k best.
+    Of different points with equal products, those with the smallest ids are kept.
     """
     order = np.lexsort((ids, *vectors.T[::-1]))
     ids, vectors = ids[order], vectors[order]
@@ -84,10 +118,13 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     points = vectors[first]
     square = (points ** 2).sum(1)
     lifted = np.c_[points, np.sqrt(np.maximum(square.max() - square, 0))]
-    found = VantageTree(lifted).nearest(np.c_[queries, np.zeros(len(queries))], min(k + 1, len(points)), relax)
-    query, column = np.nonzero(found >= 0)
-    point = found[query, column]
-    score = (queries[query] * points[point]).sum(axis=1)
+    kept = [np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)]
+    for query, point in VantageTree(lifted).as_near(np.c_[queries, np.zeros(len(queries))], min(k + 1, len(points)), relax):
+        for at in range(0, len(query), 1 << 18):
+            part = slice(at, at + (1 << 18))
+            score = (queries[query[part]] * points[point[part]]).sum(axis=1)
+            kept = _best(*map(np.concatenate, zip(kept, (query[part], point[part], score))), ids[first], k + 1)
+    query, point, score = kept
     many = np.minimum(last[point] - first[point], k + 1)
     nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
     out = pd.DataFrame({

@@ -23,17 +23,34 @@ class Bits:
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The suffixes of ``symbols`` in sorted order, by doubling the compared length."""
-    rank, reach = symbols.astype(np.int64), 1
-    while True:
-        after = np.r_[rank[reach:] + 1, np.zeros(min(reach, len(rank)), dtype=np.int64)]
-        key = rank * (int(after.max(initial=0)) + 1) + after
-        order = np.argsort(key, kind="stable")
-        new = np.empty_like(rank)
-        new[order] = np.cumsum(np.r_[0, np.diff(key[order]) != 0])
-        if new[order[-1]] == len(rank) - 1:
-            return order
-        rank, reach = new, reach * 2
+    """The suffixes of ``symbols`` in sorted order, by doubling the compared length.
+
+    The first comparison takes as many symbols as fit in a number, and later ones only
+    sort the suffixes that are still equal to others.
+    """
+    bits = int(symbols.max()).bit_length() + 1
+    reach = max(62 // bits, 1)
+    padded = np.r_[symbols.astype(np.int64) + 1, np.zeros(reach, dtype=np.int64)]
+    key = np.zeros(len(symbols), dtype=np.int64)
+    for i in range(reach):
+        key = key << bits | padded[i:i + len(symbols)]
+    rank, left = np.zeros(len(symbols) + 1, dtype=np.int64), np.arange(len(symbols))  # the last one stands for the end
+    while len(left):
+        order = np.argsort(key)
+        left, key = left[order], key[order]
+        group = rank[left]
+        place = np.arange(len(left))
+        new = np.r_[True, key[1:] != key[:-1]]
+        old = np.r_[True, group[1:] != group[:-1]]
+        # Ranks count from 1 and leave room for all equal suffixes.
+        rank[left] = np.maximum(group, 1) + np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(
+            np.where(old, place, 0))
+        left = left[~new | ~np.r_[new[1:], True]]
+        key = rank[left] * (len(symbols) + 1) + rank[np.minimum(left + reach, len(symbols))]
+        reach *= 2
+    order = np.empty(len(symbols), dtype=np.int64)
+    order[rank[:-1] - 1] = np.arange(len(symbols))
+    return order
 
 
 class FMIndex:
@@ -49,7 +66,8 @@ class FMIndex:
         inner = np.ones(len(text), dtype=bool)
         inner[ends - 1] = False
         text[inner] = np.searchsorted(self.words, np.concatenate(passages)) + 1
-        order = suffix_order(text)
+        # Ends differ from each other here, so that copies of a passage are told apart as soon as they end.
+        order = suffix_order(np.where(inner, text + len(ends), np.cumsum(~inner)))
         least = np.repeat(np.array(owners, dtype=np.int64), np.diff(np.r_[0, ends]))[order]
         self.first_owners = [least]  # of 1, 2, 4, ... suffixes in a row
         while 2 * len(self.first_owners[-1]) > len(least) + 1:

@@ -146,8 +146,10 @@ class FMIndex:
             if over.any() or passed.any():
                 # Windows that hold the word before ``at`` and reach as far as the search began are out.
                 last = np.where(probing, end - least + probe, end) - 1
+                # A search that failed at once will do so again one word on; a probe would only delay that.
+                again = (probe > 0) & (probing | (end - at >= probe))
                 end = np.where(over, np.minimum(last, at - 1 + least), end)
-                probing = np.where(over, probe > 0, probing & ~passed)
+                probing = np.where(over, again, probing & ~passed)
                 fresh = over | passed
                 at = np.where(fresh, end - (least - probe) * probing, at)
                 low, high = np.where(fresh, 0, low), np.where(fresh, self.size, high)

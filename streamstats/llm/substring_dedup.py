@@ -16,8 +16,8 @@ from streamstats.llm.storage import stored
 
 #: Words in a gram; grams only choose which windows to look at.
 GRAM = 8
-#: Windows in a stored stretch of text at most, so that rows stay small.
-STRETCH = 1024
+#: Windows in a stretch of text at most: a search takes as many steps as its longest stretch needs.
+STRETCH = 32
 FACTOR = 0x9E3779B97F4A7C15
 LAST_ID = (1 << 63) - 1
 
@@ -62,7 +62,7 @@ def _stretches(anchors: np.ndarray, shared: np.ndarray) -> Iterator[tuple[int, i
             yield start, min(start + STRETCH, b)
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 1 << 19) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 1 << 20) -> DataFrame:
     """(_key, start, end): where rows of ``docs`` (_key, doc, text) repeat a document of smaller ``doc``.
 
     Positions count words. Together the spans of a row cover exactly its windows of

@@ -131,11 +131,31 @@ def count_changelog(records: DataFrame, batch: str = "1 hour") -> DataFrame:
     return per_batch.select("batch_start", "category", F.sum("n").over(running).alias("total"))
 
 
+def hourly_anomalies(records: DataFrame, hours: int = 24) -> DataFrame:
+    """Each site's records per hour against its own ``hours`` before, silent hours included.
+
+    ``score`` is the distance from their mean in standard deviations, null where the counts
+    before are all equal. Each hourly count is added to the hours that it bears on, so a site
+    needs no ordered window, and a quiet one gives rows only while it has a past."""
+    hourly = key_by_site(records).groupBy("website", hour_start(F.col("timestamp")).alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(hours))).alias("_ahead")
+    at = F.timestamp_seconds(F.unix_seconds("_hour") + F.col("_ahead") * 3600)
+    now, n = F.col("_ahead") == 0, F.col("_n").cast("decimal(12,0)")
+    sums = hourly.select("website", "_hour", "_n", ahead).groupBy("website", at.alias("hour_start")).agg(
+        F.sum(F.when(now, F.col("_n")).otherwise(0)).alias("count"), F.sum(F.when(now, 0).otherwise(n)).alias("_sum"),
+        F.sum(F.when(now, 0).otherwise(n * n)).alias("_squares"))
+    first = records.select(F.unix_seconds(hour_start(F.min("timestamp")))).scalar()
+    last = records.select(hour_start(F.max("timestamp"))).scalar()
+    spread = F.col("_squares") * hours - F.col("_sum") * F.col("_sum")
+    score = F.when(spread > 0, (F.col("count") * hours - F.col("_sum")).cast("double") / F.sqrt(spread))
+    return sums.where((F.col("hour_start") >= F.timestamp_seconds(first + hours * 3600)) & (F.col("hour_start") <= last)).select(
+        "hour_start", "website", "count", (F.col("_sum").cast("double") / hours).alias("usual"), score.alias("score"))
+
 
 def editor_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's changes grouped into sessions: a record more than the gap after the
     user's previous one starts a new session. ``sites`` counts distinct site names and
-    ``growth`` adds up the characters that the changes added.
+    ``growth`` adds up the characters that the changes added, null beyond 64 bits.
 
     Records of one user in the same stretch of time no longer than the gap always share a
     session, so they are combined first. What is put in order is one row per user, stretch
@@ -153,7 +173,7 @@ def editor_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     at = F.unix_micros("timestamp")
     stretches = edits.groupBy("user", (at - F.pmod(at, F.lit(max(gap, 1)))).alias("_stretch"), "site").agg(
         F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("new") - F.col("old")).alias("_growth"))
+        F.sum(F.col("new").cast("decimal(20,0)") - F.col("old")).alias("_growth"))
     per_user = Window.partitionBy("user").orderBy("_stretch")
     begun = F.min("_first").over(per_user.rangeBetween(0, 0))
     before = F.max("_last").over(per_user.rangeBetween(Window.unboundedPreceding, -1))
@@ -161,5 +181,5 @@ def editor_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return opened.withColumn("_session", F.max("_opened").over(per_user)).groupBy("user", "_session").agg(
         F.timestamp_micros(F.min("_first")).alias("started_at"), F.timestamp_micros(F.max("_last")).alias("ended_at"),
         F.sum("_n").alias("changes"), F.count_distinct("site").alias("sites"),
-        F.coalesce(F.sum("_growth"), F.lit(0)).alias("growth"),
+        F.coalesce(F.sum("_growth"), F.lit(0)).try_cast("long").alias("growth"),
     ).drop("_session")

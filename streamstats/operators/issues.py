@@ -408,6 +408,25 @@ def state_periods(pages: DataFrame) -> DataFrame:
     return starts.select(*ISSUE_KEY, F.timestamp_millis("updated_ms").alias("started_at"), ended, "state")
 
 
+def daily_backlog(pages: DataFrame) -> DataFrame:
+    """Per repository and day on which issues opened or closed: how many did, and how many are open at its end.
+
+    An issue opens at the earliest instant that any of its versions names, and changes between
+    open and closed with the first version that says so."""
+    versions = valid_issues(pages).groupBy(*ISSUE_KEY, "updated_ms").agg(
+        F.max(F.struct("fetched_at", "fetch_id", "position", "state")).alias("_v"), F.min("created_ms").alias("created_ms"))
+    history = Window.partitionBy(*ISSUE_KEY).orderBy("updated_ms")
+    closed = F.col("_v.state") == "closed"
+    shown = versions.select(*ISSUE_KEY, "updated_ms", F.least("created_ms", "updated_ms").alias("_from"), closed.alias("_closed"),
+                            F.lag(closed, 1, False).over(history).alias("_was"))
+    begun = shown.groupBy(*ISSUE_KEY).agg(F.min("_from").alias("at")).select(*REPOSITORY, "at", F.lit(False).alias("_closed"))
+    changed = shown.where("_closed != _was").select(*REPOSITORY, F.col("updated_ms").alias("at"), "_closed")
+    days = begun.unionByName(changed).groupBy(*REPOSITORY, F.to_date(F.timestamp_millis("at")).alias("day")).agg(
+        F.count_if(~F.col("_closed")).alias("opened"), F.count_if("_closed").alias("closed"))
+    so_far = Window.partitionBy(*REPOSITORY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("open_issues", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
 def page_dead_letters(pages: DataFrame) -> DataFrame:
     """Failed responses (no position) and invalid issues, each with its content and a reason."""
     failed = dead_pages(pages).select(

@@ -175,3 +175,8 @@ def change_index_dead_letters(spark: SparkSession, data_dir: str, batch_size: in
 def editor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """How long users work without a longer pause, on how many sites, and how much they add."""
     return changes.editor_sessions(_changes(spark, data_dir), gap_minutes)
+
+
+def site_activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's hourly changes against its previous 24 hours, to notice surges and silence."""
+    return changes.hourly_anomalies(_changes(spark, data_dir))

@@ -125,3 +125,8 @@ def issue_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_page_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed responses and invalid issues with reasons, to be repaired and fetched again."""
     return issues.page_dead_letters(_pages(spark, data_dir))
+
+
+def repository_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues opened and closed per repository and day, and how many are open at its end."""
+    return issues.daily_backlog(_pages(spark, data_dir))

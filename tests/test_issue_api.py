@@ -7,7 +7,9 @@ import json
 import os
 
 from streamstats.operators import issues as I
-from streamstats.sources.issue_api import IssueListingReader, IssueListingSource
+from streamstats.session import configure
+from streamstats.sources.issue_api import IssueListingReader, IssueListingSource, IssueListingStreamReader
+from streamstats.streaming.issue_source import IssueSource
 from tests.conftest import rows_of
 
 
@@ -27,8 +29,8 @@ def replay_source(recorded: list[dict]) -> type[IssueListingSource]:
             return row["status"], dict(row["headers"] or {}), row["body"]
 
     class ReplayReader(IssueListingReader):
-        def transport(self, partition):
-            return ReplayTransport(partition.owner, partition.repository)
+        def transport(self, owner, repository):
+            return ReplayTransport(owner, repository)
 
     class ReplaySource(IssueListingSource):
         @classmethod
@@ -70,3 +72,82 @@ def test_replayed_listing_lands_the_recorded_pages(spark, small_dir):
     assert {r["fetch_id"] for r in rows} and len({r["fetch_id"] for r in rows}) == len(rows)
     versions = rows_of(I.valid_issues(landed))
     assert all(v["number"] is not None for v in versions)
+
+
+def listing_at(state_file: str) -> type[IssueListingSource]:
+    """The issue-listing source over made-up issues in a file: repository -> issues, or None where it fails."""
+    class FileTransport:
+        def __init__(self, name):
+            with open(state_file, encoding="utf-8") as lines:
+                self.issues = json.load(lines)[name]
+
+        def newest(self, owner, repository):
+            if self.issues is None:
+                return 500, {}, "down"
+            return 200, {}, json.dumps(sorted(self.issues, key=lambda i: i["updated_at"])[-1:])
+
+        def fetch(self, owner, repository, since, page, per_page):
+            served = sorted((i for i in self.issues if i["updated_at"] >= since), key=lambda i: i["updated_at"])
+            return 200, {}, json.dumps(served[(page - 1) * per_page: page * per_page])
+
+    class FileStreamReader(IssueListingStreamReader):
+        def transport(self, owner, repository):
+            return FileTransport(f"{owner}/{repository}")
+
+    class FileSource(IssueListingSource):
+        @classmethod
+        def name(cls):
+            return "issue_listing_file"
+
+        def streamReader(self, schema):
+            return FileStreamReader(dict(self.options))
+
+    return FileSource
+
+
+def test_a_restarted_stream_asks_each_repository_from_its_own_cursor(spark, scratch_dir):
+    configure(spark)
+    state = os.path.join(scratch_dir, "issues.json")
+    spark.dataSource.register(listing_at(state))
+    source = IssueSource(os.path.join(scratch_dir, "out"), "2026-05-04T00:00:00Z", resume=True)
+
+    def issue(number, hour):
+        return {"url": "u", "html_url": "h", "title": "t", "state": "open", "number": number, "created_at": "2026-05-04T00:00:00Z",
+                "updated_at": f"2026-05-04T{hour:02}:00:00Z", "user": {"url": "u", "html_url": "h", "login": "l", "id": 1}}
+
+    def poll(listings):
+        with open(state, "w", encoding="utf-8") as out:
+            json.dump(listings, out)
+        pages = (spark.readStream.format("issue_listing_file").option("repositories", "o/a,o/b,o/c")
+                 .option("since", "2026-05-04T00:00:00Z").option("batch_size", "2").load())
+        source.follow(pages, os.path.join(scratch_dir, "checkpoint"), availableNow=True).awaitTermination()
+
+    def asked(load):
+        folder = os.path.join(source.root, "responses", f"load={load}")
+        return {(r.repository, r.since.hour, r.page) for r in spark.read.parquet(folder).collect()}
+
+    poll({"o/a": [issue(1, 1), issue(2, 2), issue(3, 3)], "o/b": [issue(1, 5)], "o/c": []})
+    assert asked(0) == {("a", 0, 1), ("a", 0, 2), ("b", 0, 1)}
+    poll({"o/a": [issue(1, 6), issue(2, 2), issue(3, 3)], "o/b": [issue(1, 5)], "o/c": [issue(9, 1)]})
+    assert asked(1) == {("a", 3, 1), ("a", 3, 2), ("c", 0, 1)}
+    poll({"o/a": [issue(1, 6), issue(2, 7)], "o/b": [issue(1, 5), issue(2, 5), issue(3, 8)], "o/c": [issue(9, 1)]})
+    assert asked(2) == {("a", 6, 1), ("a", 6, 2), ("b", 5, 1), ("b", 5, 2)}
+    delivered = [(r.repository, r.number, r.timestamp.hour) for r in source.records.read(spark).collect()]
+    assert sorted(delivered) == [("a", 1, 1), ("a", 1, 6), ("a", 2, 2), ("a", 2, 7), ("a", 3, 3), ("b", 1, 5), ("b", 2, 5), ("b", 3, 8), ("c", 9, 1)]
+
+
+def test_a_repository_that_fails_keeps_its_offset(scratch_dir):
+    state = os.path.join(scratch_dir, "issues.json")
+    options = {"repositories": "o/a,o/b", "since": "2026-05-04T00:00:00Z"}
+    reader = listing_at(state)(options).streamReader(None)
+    listings = {"o/a": [{"updated_at": "2026-05-04T01:00:00Z"}], "o/b": None}
+
+    def latest():
+        with open(state, "w", encoding="utf-8") as out:
+            json.dump(listings, out)
+        return reader.latestOffset()
+
+    saved = {"o/a": "2026-05-04T00:30:00Z", "o/b": "2026-05-04T00:40:00Z"}
+    first = latest()
+    assert [(p.repository, p.since) for p in reader.partitions(saved, first)] == [("a", saved["o/a"])]
+    assert latest() == {"o/a": "2026-05-04T01:00:00Z", "o/b": saved["o/b"]}

@@ -131,6 +131,41 @@ def count_changelog(records: DataFrame, batch: str = "1 hour") -> DataFrame:
     return per_batch.select("batch_start", "category", F.sum("n").over(running).alias("total"))
 
 
+def typed_events(records: DataFrame) -> DataFrame:
+    """Change records as typed columns, stored copies included, and why a value is no event (``reason``).
+
+    An event is exactly one JSON object. A field that is absent, of another JSON type or too wide
+    for its column is null, also an ``event_time`` outside the years 1 to 9999."""
+    parsed = records.select(*COORDINATES, F.col("timestamp").alias("sent_at"), "value", J.parse_document(F.col("value")).alias("_doc"))
+    doc, text = F.col("_doc"), F.col("value")
+
+    def typed(path: str, kind: str, spark_type: str):
+        return F.when(J.is_kind(J.field(doc, path), kind), F.try_variant_get(doc, path, spark_type))
+
+    seconds = typed("$.timestamp", "integer", "long")
+    label = J.bot_label_of(doc)
+    columns = {
+        "event_id": J.document_id(doc, text),
+        "event_time": F.when(seconds.between(-62135596800, 253402300799), F.timestamp_seconds(seconds)),
+        "type": typed("$.type", "string", "string"),
+        "namespace": typed("$.namespace", "integer", "int"),
+        "site": F.when(J.field(doc, "$.server_name").isNotNull(), J.website_of(doc, text)),
+        "title": typed("$.title", "string", "string"),
+        "comment": typed("$.comment", "string", "string"),
+        "user": typed("$.user", "string", "string"),
+        "bot": F.when(label != "parse-error", label == "bot"),
+        "minor": typed("$.minor", "boolean", "boolean"),
+        "log_type": typed("$.log_type", "string", "string"),
+        "length_old": typed("$.length.old", "integer", "long"),
+        "length_new": typed("$.length.new", "integer", "long"),
+        "revision_old": typed("$.revision.old", "integer", "long"),
+        "revision_new": typed("$.revision.new", "integer", "long"),
+    }
+    reason = F.when(text.isNull(), "value is null").when(doc.isNull(), "value is not one JSON object")
+    return derive(parsed, [*COORDINATES, "sent_at", *[c.alias(name) for name, c in columns.items()],
+                           reason.alias("reason"), F.when(doc.isNull(), text).alias("value")])
+
+
 def hourly_anomalies(records: DataFrame, hours: int = 24) -> DataFrame:
     """Each site's records per hour against its own ``hours`` before, silent hours included.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from streamstats.operators import changes, documents, lateness, messages, records
 from streamstats.session import configure, run_dir
 from streamstats.sinks.index import DocumentIndex
+from streamstats.sinks.record_table import RecordTable
 from streamstats.sinks.outputs import read_outputs, write_split
 from streamstats.sources.tables import read_table
 
@@ -180,3 +181,14 @@ def editor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
 def site_activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly changes against its previous 24 hours, to notice surges and silence."""
     return changes.hourly_anomalies(_changes(spark, data_dir))
+
+
+def change_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change topic loaded into a table of typed events; other values are set aside with a reason."""
+    root = run_dir(spark, "change_event_table")
+    events, other = RecordTable(f"{root}/events"), RecordTable(f"{root}/set_aside")
+    typed = changes.typed_events(_changes(spark, data_dir))
+    rows = typed.where("reason IS NULL").drop("reason", "value")
+    events.append(rows, 0)
+    other.append(typed.where("reason IS NOT NULL").select("topic", "partition", "offset", "reason", "value"), 0)
+    return events.read(spark, rows.schema.fields[3:])

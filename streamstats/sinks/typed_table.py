@@ -1,10 +1,9 @@
 """A topic of self-describing messages as a table with one typed column per field.
 
 The columns come from the schemas in the messages (:mod:`streamstats.operators.declared`). Each
-load writes its records as Parquet with the columns known by then and publishes the list of
-columns beside them. A later load can add columns, which are null in older rows; none is ever
-dropped or retyped. Loads may repeat or overlap: a record stays in the load that first held it,
-and a load written again under its id replaces itself.
+load writes its records with the columns known by then and publishes the list of columns beside
+them. A later load can add columns, which are null in older rows; none is ever dropped or retyped.
+Loads may repeat or overlap (:mod:`streamstats.sinks.record_table`).
 """
 
 from __future__ import annotations
@@ -14,12 +13,14 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamstats.functions import json as J
 from streamstats.operators import declared
-from streamstats.operators.records import COORDINATES, distinct_records
+from streamstats.operators.records import COORDINATES
 from streamstats.operators.rows import derive
 from streamstats.sinks import fs
+from streamstats.sinks.record_table import RecordTable
 
 
 def refusal(message: Column) -> Column:
@@ -36,8 +37,8 @@ class TypedTable:
     """A table under ``root``, loaded from record frames."""
 
     def __init__(self, root: str):
-        self.rows = os.path.join(root, "rows")
-        self.refused = os.path.join(root, "refused")
+        self.rows = RecordTable(os.path.join(root, "rows"))
+        self.refused = RecordTable(os.path.join(root, "refused"))
         self.catalog = os.path.join(root, "columns")
 
     def columns(self, spark: SparkSession, before: int | None = None) -> list[declared.DeclaredColumn]:
@@ -59,22 +60,14 @@ class TypedTable:
         declarations = [json.loads(row[0]) for row in found.orderBy("_field").collect() if row[0]]
         columns = declared.merge(self.columns(spark, load_id), [d for d in declarations if isinstance(d, dict)], COORDINATES)
 
-        new = distinct_records(accepted.select(*COORDINATES, "_message"))
-        if any(int(name.removeprefix("load=")) < load_id for name in fs.list_names(spark, self.rows) if name.startswith("load=")):
-            earlier = spark.read.schema("topic string, partition int, offset long, load long").parquet(self.rows)
-            new = new.join(earlier.where(F.col("load") < load_id).select(*COORDINATES), COORDINATES, "left_anti")
         values = declared.read_columns(columns, J.field(F.col("_message"), "$.schema"), J.field(F.col("_message"), "$.payload"))
-        new.select(*COORDINATES, *values).write.mode("overwrite").parquet(os.path.join(self.rows, f"load={int(load_id)}"))
-        distinct_records(parsed.where("reason IS NOT NULL").select(*COORDINATES, "reason", "value")).write.mode(
-            "overwrite").parquet(os.path.join(self.refused, f"load={int(load_id)}"))
+        self.rows.append(accepted.select(*COORDINATES, *values), load_id)
+        self.refused.append(parsed.where("reason IS NOT NULL").select(*COORDINATES, "reason", "value"), load_id)
         fs.publish_version(spark, self.catalog, load_id, declared.to_text(columns))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows with all columns."""
-        schema = declared.row_type(self.columns(spark))
-        coordinates = "topic string, partition int, offset long"
-        empty = spark.createDataFrame([], coordinates).schema
-        return spark.read.schema(type(schema)(empty.fields + schema.fields)).parquet(self.rows).drop("load")
+        return self.rows.read(spark, declared.row_type(self.columns(spark)).fields)
 
     def read_json(self, spark: SparkSession) -> DataFrame:
         """Each row as one JSON object of all declared names, nulls included."""
@@ -83,7 +76,7 @@ class TypedTable:
 
     def refused_records(self, spark: SparkSession) -> DataFrame:
         """Records that are no envelope with declared fields, with the reason."""
-        return distinct_records(spark.read.parquet(self.refused).drop("load"))
+        return self.refused.read(spark, [T.StructField("reason", T.StringType()), T.StructField("value", T.StringType())])
 
     def conflicts(self, spark: SparkSession) -> DataFrame:
         """Names that messages declare with different types."""

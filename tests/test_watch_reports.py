@@ -1,4 +1,4 @@
-"""Title mentions, site anomalies and issue backlogs against direct statements of their rules."""
+"""Event tables, title mentions, site anomalies and issue backlogs against direct statements of their rules."""
 
 from __future__ import annotations
 
@@ -142,3 +142,31 @@ def test_growth_beyond_64_bits(spark):
             for i, (u, new, old) in enumerate(edits)]
     found = editor_sessions(spark.createDataFrame(rows, RECORD_SCHEMA))
     assert {r.user: r.growth for r in found.collect()} == {"a": 0, "b": None}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_events_keep_every_typed_field(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+
+    def whole(value, bits):
+        return int(value) if isinstance(value, int) and not isinstance(value, bool) and -(2**bits) <= value < 2**bits else None
+
+    def only(value, kind):
+        return value if isinstance(value, kind) else None
+
+    expected = {}
+    for r in B.distinct_records(read_rows(folder, "change_records")):
+        doc = B.strict_object(r["value"])
+        if doc is B.INVALID:
+            continue
+        pairs = [doc.get(k) if isinstance(doc.get(k), dict) else {} for k in ("length", "revision")]
+        seconds = whole(doc.get("timestamp"), 37)
+        label = B.label(r["value"])
+        expected[r["topic"], r["partition"], r["offset"]] = (
+            r["timestamp"].replace(tzinfo=None), B.document_id(r["value"]),
+            None if seconds is None else dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds),
+            only(doc.get("type"), str), whole(doc.get("namespace"), 31), B.website(r["value"]) if "server_name" in doc else None,
+            *[only(doc.get(k), str) for k in ("title", "comment", "user")], None if label == "parse-error" else label == "bot",
+            only(doc.get("minor"), bool), only(doc.get("log_type"), str), *[whole(p.get(k), 63) for p in pairs for k in ("old", "new")])
+    rows = [tuple(r) for r in changes.change_event_table(spark, folder).collect()]
+    assert {r[:3]: r[3:] for r in rows} == expected and len(rows) == len(expected)

@@ -58,7 +58,7 @@ class TypedTable:
         fields = F.explode(F.try_variant_get("_message", "$.schema.fields", "array<variant>"))
         found = accepted.select(fields.alias("_field")).select(F.to_json("_field").alias("_field")).distinct()
         declarations = [json.loads(row[0]) for row in found.orderBy("_field").collect() if row[0]]
-        columns = declared.merge(self.columns(spark, load_id), [d for d in declarations if isinstance(d, dict)], COORDINATES)
+        columns = declared.merge(self.columns(spark, load_id), [d for d in declarations if isinstance(d, dict)], [*COORDINATES, "load"])
 
         values = declared.read_columns(columns, J.field(F.col("_message"), "$.schema"), J.field(F.col("_message"), "$.payload"))
         self.rows.append(accepted.select(*COORDINATES, *values), load_id)

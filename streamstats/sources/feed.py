@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamstats.operators.ranking import ordered_positions, running_max
+from streamstats.operators.rows import derive
+from streamstats.sources.lines import read_text_files, strip_carriage_return
+
 DEFAULT_TOPIC = "site.changes"
 
 
@@ -30,8 +34,12 @@ def frame_data(body: Column) -> Column:
 def _joined_data(frame: Column) -> Column:
     """The values of a frame's data lines, joined by LF; null when it has none."""
     lines = F.filter(F.split(frame, "\n", -1), lambda line: (line == "data") | line.startswith("data:"))
-    values = F.transform(lines, lambda line: F.substring(line, F.when(line.startswith("data: "), 7).otherwise(6), F.length(line)))
-    return F.when(F.size(lines) > 0, F.array_join(values, "\n"))
+    return F.when(F.size(lines) > 0, F.array_join(F.transform(lines, _data_value), "\n"))
+
+
+def _data_value(line: Column) -> Column:
+    """What a data line adds to its frame."""
+    return F.substring(line, F.when(line.startswith("data: "), 7).otherwise(6), F.length(line))
 
 
 def capture_records(captures: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -49,13 +57,24 @@ def capture_records(captures: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
     )
 
 
-def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
-    """Captured feed files on disk as capture rows: ``capture_id`` (a stable hash
-    of the path), ``path``, ``received_at`` (the file's modification time) and
-    ``body`` (the whole file)."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("body"),
-    )
-    return files.select(F.xxhash64("path").alias("capture_id"), "path", "received_at", "body")
+def capture_file_records(spark: SparkSession, path: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The records of captured feed files on disk, as :func:`capture_records` gives them.
+    ``capture_id`` is a stable hash of the file's path, ``timestamp`` its modification time.
+
+    A file may be larger than one task can hold: it is read in blocks, and a frame is put
+    together from its lines wherever a block ends. A carriage return at the very end of a
+    file counts as a whole line break.
+    """
+    lines = read_text_files(spark, path).select("path", "modified_at", "line_no", strip_carriage_return(F.col("value")).alias("value"))
+    is_data = (F.col("value") == "data") | F.col("value").startswith("data:")
+    marks = derive(lines, ["path", "modified_at", "line_no", "value", is_data.alias("_data")]).filter("_data OR value = ''")
+    # The blank lines up to a line number its frame; one that no later blank line ends is unfinished.
+    framed = running_max(marks, ["path"], "line_no", {}, sums={"frame": (~F.col("_data")).cast("long")}).select(
+        "path", "modified_at", "frame", F.when(F.col("_data"), F.struct("line_no", _data_value(F.col("value")).alias("text"))).alias("line"))
+    ends = framed.filter("line IS NULL").groupBy("path").agg(F.max("frame").alias("_frames"))
+    events = framed.filter("line IS NOT NULL").groupBy("path", "modified_at", "frame").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    whole = events.join(ends, "path").filter("frame < _frames").select(
+        "path", "modified_at", "frame", F.array_join(F.col("lines.text"), "\n").alias("value"))
+    return ordered_positions(whole, ["path"], ["frame"], "seq").select(
+        F.xxhash64("path").alias("capture_id"), F.col("seq").cast("int").alias("seq"), F.lit(None).cast("string").alias("key"),
+        "value", F.lit(topic).alias("topic"), F.col("modified_at").alias("timestamp"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamstats.operators.envelopes import json_scalar, string_envelope
+from streamstats.session import work_dir
 
 DEFAULT_TOPIC = "lines"
 
@@ -36,16 +37,16 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files on disk as numbered lines: ``path``, ``line_no``
     (1-based), ``value`` (without the line feed) and ``modified_at``.
 
-    Each file is read whole, so line numbers are exact; a final line feed does
-    not start an extra empty line.
+    A final line feed does not start an extra empty line. Large files are read in blocks by
+    many tasks: lines are counted within their block, and the lines of the file's earlier
+    blocks come from a table with one row per block.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.regexp_replace(F.col("value"), "\\n\\z", "").alias("_text"),
-        (F.col("value") == "").alias("_empty"),
-    )
-    lines = files.where(~F.col("_empty")).select(
-        "path", "modified_at", F.posexplode(F.split(F.col("_text"), "\\n", -1)).alias("_i", "value")
-    )
-    return lines.select("path", (F.col("_i") + 1).cast("long").alias("line_no"), "value", "modified_at")
+    rows = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("modified_at"), F.monotonically_increasing_id().alias("_row"), "value")
+    work_dir(spark)
+    rows = rows.checkpoint()  # row ids hold for this division into tasks only, and are used twice
+    blocks = rows.groupBy("path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return rows.join(blocks, ["path", "_block"]).select("path", (F.col("_row") + F.col("_shift")).alias("line_no"), "value", "modified_at")

@@ -22,13 +22,14 @@ from streamstats.operators.records import COORDINATES
 from streamstats.operators.rows import keep_where
 from streamstats.session import configure, run_dir
 from streamstats.sinks import fs
+from streamstats.sinks.document_store import StoreIndex
 from streamstats.sinks.index import DocumentIndex
 from streamstats.sources.tables import spread, stream_table
 
 ORDER = ["timestamp", "partition", "offset"]
 
 
-def index_batch(batch: DataFrame, batch_id: int, index: DocumentIndex, dead_root: str, id_path: str = "$.meta.id",
+def index_batch(batch: DataFrame, batch_id: int, index: DocumentIndex | StoreIndex, dead_root: str, id_path: str = "$.meta.id",
                 counts: str | None = None) -> None:
     """Index one micro-batch of change records by content id. Distinct records received and
     indexed per partition are written to ``counts``, if given."""
@@ -94,12 +95,10 @@ class GroupIndexer:
         return done.select("topic", "partition", "start_offset", *number, F.col("end_offset").alias("next_offset"))
 
 
-def sync_change_index(spark: SparkSession, data_dir: str, index_name: str = "changes", root: str | None = None,
-                      files_per_trigger: int | None = None) -> DocumentIndex:
-    """Stream the change topic into the content-id index until caught up."""
+def index_changes(spark: SparkSession, data_dir: str, index: DocumentIndex | StoreIndex, root: str,
+                  files_per_trigger: int | None = None) -> None:
+    """Stream the change topic into ``index``, keyed by content id, until caught up."""
     configure(spark)
-    root = root or run_dir(spark, "change_index")
-    index = DocumentIndex(root, index_name, ORDER)
     source = stream_table(spark, data_dir, "change_records", files_per_trigger)
     query = (
         source.writeStream.queryName(f"change_index_{os.path.basename(root)}")
@@ -109,4 +108,12 @@ def sync_change_index(spark: SparkSession, data_dir: str, index_name: str = "cha
         .start()
     )
     query.awaitTermination()
+
+
+def sync_change_index(spark: SparkSession, data_dir: str, index_name: str = "changes", root: str | None = None,
+                      files_per_trigger: int | None = None) -> DocumentIndex:
+    """Stream the change topic into the content-id index on shared storage until caught up."""
+    root = root or run_dir(spark, "change_index")
+    index = DocumentIndex(root, index_name, ORDER)
+    index_changes(spark, data_dir, index, root, files_per_trigger)
     return index

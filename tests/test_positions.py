@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import collections
 
-from streamstats.plans import positions
+from streamstats.plans import positions, streams
 from tests import brute_force as B
 from tests.conftest import read_rows, rows_of
 
@@ -73,3 +73,19 @@ def test_lag_with_small_blocks_matches(spark, small_dir):
     coarse = sorted(map(str, rows_of(consumer_lag(commits, stored))))
     fine = sorted(map(str, rows_of(consumer_lag(commits, stored, block=7))))
     assert coarse == fine
+
+
+def test_site_counts_since_the_stop(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        stops = {k[2]: v[1] for k, v in _positions(folder).items() if k[:2] == ("stats-app", "site.changes")}
+        records = B.distinct_records(read_rows(folder, "change_records"))
+        late = B.late_flags(records, 60)
+        before, after = collections.Counter(), collections.Counter()
+        for r in records:
+            if not late[r["topic"], r["partition"], r["offset"]][0]:
+                seen = r["topic"] == "site.changes" and r["offset"] < stops.get(r["partition"], 0)
+                (before if seen else after)[B.window_start(r["timestamp"], 60).replace(tzinfo=None), B.website(r["value"])] += 1
+        want = {key: (before[key], before[key] + n) for key, n in after.items()}
+        got = {(r["window_start"].replace(tzinfo=None), r["website"]): (r["previous_count"], r["count"])
+               for r in rows_of(streams.site_minute_count_updates(spark, folder))}
+        assert want and got == want

@@ -138,9 +138,9 @@ def test_text_and_capture_files_from_disk(spark, scratch_dir):
     os.makedirs(feed)
     with open(os.path.join(feed, "capture-1.txt"), "w", encoding="utf-8", newline="") as f:
         f.write('event: message\ndata: {"a":1}\n\ndata: {"b":\n')
-    from streamstats.sources.feed import read_capture_files
+    from streamstats.sources.feed import capture_file_records
 
-    records = rows_of(capture_records(read_capture_files(spark, feed)))
+    records = rows_of(capture_file_records(spark, feed))
     assert [r["value"] for r in records] == ['{"a":1}']
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
-from streamstats.llm.phrases import DoubleArray, collocations
+from streamstats.llm.phrases import DoubleArray, collocations, frequent_phrases
 
 SMALL = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -54,6 +55,19 @@ def test_phrases_match_direct_counts(spark):
     assert collocations(docs.filter("text is null")).count() == 0
 
 
+def test_the_driver_holds_phrases_as_numbers(spark):
+    texts = [" ".join(f"word{i}" for i in range(at, at + 100)) for at in range(0, 40_000, 100)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").repartition(2).localCheckpoint()
+    tracemalloc.start()
+    try:
+        found = frequent_phrases(docs, longest=4, least=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.count() == 40_000 + 400 * (99 + 98 + 97)
+    assert peak < 250 * 157_600
+
+
 def test_a_double_array_holds_what_was_added():
     rng = np.random.default_rng(2)
     trie, known = DoubleArray(50), {}

@@ -1,9 +1,9 @@
 """Which of very many terms texts mention.
 
-Each term is looked up by one of its words, the one that fewest texts hold, so the work
-per text follows the terms that it may mention, not their number. A word is a run of letters,
-digits and underscores. As no such character may touch a mention, every word of a term is a
-whole word of the text that mentions it.
+Each term is looked up by up to three of its words in a row, with what stands between them:
+those that fewest texts hold. So the work per text follows the terms that it mentions, not
+their number. A word is a run of letters, digits and underscores. As no such character may
+touch a mention, every word of a term is a whole word of the text that mentions it.
 """
 
 from __future__ import annotations
@@ -18,8 +18,21 @@ from streamstats.operators.records import COORDINATES, distinct_copies
 from streamstats.operators.rows import derive
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), F.lit(0)))
+#: Words in a row by which terms are looked up.
+MOST_WORDS = 3
+
+
+def _groups(text: Column, size: int) -> Column:
+    """Every ``size`` words in a row, with what stands between them."""
+    word, gap = f"{WORD_CHARACTER}++", f"[^{WORD_CHARACTER[1:]}++"
+    group = rf"(?<!{WORD_CHARACTER})(?=({word}(?:{gap}{word}){{{size - 1}}}))"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(group), F.lit(1)))
+
+
+def _longest_groups(term: Column) -> Column:
+    """The groups of :data:`MOST_WORDS` words of a term; all words of a shorter one."""
+    found = [_groups(term, size) for size in range(MOST_WORDS, 0, -1)]
+    return F.coalesce(*[F.when(F.size(groups) > 0, groups) for groups in found])
 
 
 def find_mentions(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -27,15 +40,19 @@ def find_mentions(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
     Texts and terms are compared as they are, so callers lower both. Terms and ids must be
     distinct. A term without a word is never mentioned, a null text mentions nothing."""
-    held = texts.select("id", F.explode(_words(F.col("text"))).alias("word"))
-    frequency = held.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    words = terms.select("term", F.explode(_words(F.col("term"))).alias("word")).join(frequency, "word", "left")
-    rarest = words.groupBy("term").agg(F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "word")).alias("_w"))
-    keyed = rarest.where("_w.texts > 0").select("term", F.col("_w.word").alias("word"))
-    candidates = held.join(keyed, "word").select("id", "term")
+    groups = F.flatten(F.array(*[_groups(F.col("text"), size) for size in range(1, MOST_WORDS + 1)]))
+    held = texts.select("id", F.explode(groups).alias("words"))
+    frequency = held.groupBy("words").agg(F.count(F.lit(1)).alias("texts"))
+    parts = terms.select("term", F.explode(_longest_groups(F.col("term"))).alias("words")).join(frequency, "words", "left")
+    rarest = parts.groupBy("term").agg(F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "words")).alias("_w"))
+    keyed = rarest.where("_w.texts > 0").select("term", F.col("_w.words").alias("words"))
+    # A text that holds all of a term as a group mentions it; only other terms are looked for in the text.
+    mentioned = held.join(keyed.where("term = words"), "words").select("id", "term")
+    candidates = held.join(keyed.where("term != words"), "words").select("id", "term")
     quoted = F.replace(F.col("term"), F.lit(r"\E"), F.lit(r"\E\\E\Q"))
     whole = F.concat(F.lit(rf"(?<!{WORD_CHARACTER})\Q"), quoted, F.lit(rf"\E(?!{WORD_CHARACTER})"))
-    return candidates.join(texts, "id").where(F.col("text").contains(F.col("term")) & F.rlike("text", whole)).select("id", "term")
+    found = candidates.join(texts, "id").where(F.col("text").contains(F.col("term")) & F.rlike("text", whole))
+    return mentioned.union(found.select("id", "term"))
 
 
 def page_titles(changes: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import itertools
 import json
 import math
+import random
 import re
+import time
 
 import pytest
 
@@ -54,6 +57,16 @@ def test_terms_are_found_as_whole_words(spark):
         assert {r.id for r in frame.where(mentions_any(frame.text, [term.upper(), "nowhere"])).collect()} == {i for i, t in expected if t == term}
 
 
+def test_terms_of_common_words_are_not_tried_on_every_text(spark):
+    configure(spark)
+    words = [f"w{i}" for i in range(36)]
+    texts = [(i, " ".join(random.Random(i).sample(words, 36))) for i in range(2000)]
+    terms = spark.createDataFrame([(" ".join(t),) for t in itertools.product(words, repeat=3)], "term string")
+    begun = time.monotonic()
+    assert find_mentions(spark.createDataFrame(texts, "id int, text string"), terms).count() == 2000 * 34
+    assert time.monotonic() - begun < 40  # 93 million pairs of a text and a term that share their words
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_page_titles_in_posts(spark, request, folder):
     folder = request.getfixturevalue(folder)

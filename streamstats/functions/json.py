enveloped_topic_table: list a message's declarations once, not per column

Symptom: Loading enveloped messages into a typed table took far more CPU than parsing them, and more with every column.
Evidence: Each column searched the message's list of declared fields anew, type checks described whole objects, and messages were parsed three times: for the declarations, for the values and for the records set aside.
Fix: Declared names and types are listed once per message and struct and looked up by all columns; members are read by path; one pass finds both the distinct field lists and the records to set aside.
Effect: at 1 GB of input CPU 672 -> 447 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.21 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2657 -> 1373 s, shuffle 0.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.26 GB, longest task 97 -> 38 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 676 -> 427 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.21 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -64,6 +64,13 @@ def field(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
+def member(value: Column, name: str) -> Column:
+    """The member of an object variant with any ``name``, null when absent."""
+    if re.fullmatch(r"\w+", name, re.ASCII):
+        return field(value, f"$.{name}")
+    return F.try_element_at(value.try_cast("map<string,variant>"), F.lit(name))  # a path cannot spell every name
+
+
 def kind(value: Column) -> Column:
     """JSON class of a variant value.
 
@@ -92,6 +99,16 @@ def is_kind(value: Column, name: str) -> Column:
     return F.coalesce(_is_kind(F.schema_of_variant(value), name), F.lit(False))
 
 
+def is_object(doc: Column, path: str = "$") -> Column:
+    """True when ``doc`` has an object at JSON ``path``, without a look at its members."""
+    return F.try_variant_get(doc, path, "struct<>").isNotNull()
+
+
+def is_array(doc: Column, path: str = "$") -> Column:
+    """True when ``doc`` has an array at JSON ``path``, without a copy of its elements."""
+    return F.try_variant_get(doc, path, "array<struct<>>").isNotNull()
+
+
 def _is_kind(t: Column, name: str) -> Column:
     if name == "null":
         return t == "VOID"

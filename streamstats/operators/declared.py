@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,37 +114,61 @@ def conflicts(columns: list[DeclaredColumn], prefix: str = "") -> list[tuple[str
     return found
 
 
-def read_columns(columns: list[DeclaredColumn], schema: Column, payload: Column) -> list[Column]:
-    """The ``columns`` of one message, from the variants of its schema and its payload.
+def read_columns(messages: DataFrame, columns: list[DeclaredColumn], schema: str, payload: str) -> DataFrame:
+    """``messages`` with ``columns`` in place of the variants of each one's ``schema`` and ``payload``.
 
     A value is null where the message does not declare the field with the column's type,
     the payload lacks it, or it is of another type or too wide. Of a field declared twice
-    in one schema the last declaration counts."""
+    in one schema the last declaration counts.
+
+    What a message, and each struct in it, declares is listed once and then looked up by every column."""
+    kept = [c for c in messages.columns if c not in (schema, payload)]
+    level = [("_message", columns, F.col(schema), F.col(payload))]
+    while level:
+        messages = messages.select("*", *[c for at, _, own, value in level for c in _opened(at, own, value)])
+        level = [(f"{at}.{c.column}", c.members, *_struct(at, c)) for at, several, _, _ in level for c in several if c.kind == "struct"]
+    return messages.select(*kept, *[_read("_message", c).alias(c.column) for c in columns])
+
+
+def _opened(at: str, schema: Column, value: Column) -> list[Column]:
+    """The fields that ``schema`` declares, names and types of them, and the ``value``."""
     fields = F.try_variant_get(schema, "$.fields", "array<variant>")
-    members = F.when(J.is_kind(payload, "object"), payload.try_cast("map<string,variant>"))
-    return [_read(c, fields, members).alias(c.column) for c in columns]
+    declared = F.transform(fields, lambda f: F.struct(
+        F.try_variant_get(f, "$.field", "string").alias("name"), F.try_variant_get(f, "$.type", "string").alias("kind")))
+    return [fields.alias(f"{at}.fields"), F.reverse(declared).alias(f"{at}.declared"), value.alias(f"{at}.value")]
+
+
+def _place(at: str, column: DeclaredColumn) -> Column:
+    """Where the message declares the column's name, counted from its last field; null if nowhere."""
+    return F.nullif(F.array_position(F.col(f"`{at}.declared`.name"), F.lit(column.name)), F.lit(0)).cast("int")
+
+
+def _is_declared(at: str, column: DeclaredColumn) -> Column:
+    return F.get(F.col(f"`{at}.declared`"), _place(at, column) - 1)["kind"] == column.kind
+
+
+def _struct(at: str, column: DeclaredColumn) -> tuple[Column, Column]:
+    """Schema and value of a struct; the value is null unless it is an object and declared as a struct."""
+    value = J.member(F.col(f"`{at}.value`"), column.name)
+    return (F.try_element_at(F.col(f"`{at}.fields`"), -_place(at, column)),
+            F.when(_is_declared(at, column) & J.is_object(value), value))
 
 
-def _read(column: DeclaredColumn, fields: Column, members: Column) -> Column:
-    own = F.try_element_at(
-        F.filter(fields, lambda f: F.try_variant_get(f, "$.field", "string") == F.lit(column.name)), F.lit(-1))
-    value = F.try_element_at(members, F.lit(column.name))
-    declared = F.try_variant_get(own, "$.type", "string") == F.lit(column.kind)
+def _read(at: str, column: DeclaredColumn) -> Column:
     if column.kind == "struct":
-        fits = J.is_kind(value, "object")
-        typed = F.struct(*read_columns(column.members, own, value)) if column.members else F.struct()
-    elif column.kind in ("array", "map"):
-        fits = J.is_kind(value, "array" if column.kind == "array" else "object")
-        typed = value.try_cast(column.data_type())
-    elif column.kind in SCALARS:
+        inner = f"{at}.{column.column}"
+        return F.when(F.col(f"`{inner}.value`").isNotNull(), F.struct(*[_read(inner, c).alias(c.column) for c in column.members]))
+    value = J.member(F.col(f"`{at}.value`"), column.name)
+    if column.kind in ("array", "map"):
+        # Null for values of other types.
+        return F.when(_is_declared(at, column), value.try_cast(column.data_type()))
+    if column.kind in SCALARS:
         classes, data_type = SCALARS[column.kind]
         fits = J.is_kind(value, classes[0])
         for other in classes[1:]:
             fits = fits | J.is_kind(value, other)
-        typed = F.try_variant_get(value, "$", data_type.simpleString())
-    else:
-        return F.lit(None).cast("string")
-    return F.when(declared & fits, typed)
+        return F.when(_is_declared(at, column) & fits, F.try_variant_get(value, "$", data_type.simpleString()))
+    return F.lit(None).cast("string")
 
 
 def by_name(columns: list[DeclaredColumn], parent: Column | None = None) -> Column:

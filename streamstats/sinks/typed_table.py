@@ -27,9 +27,9 @@ def refusal(message: Column) -> Column:
     """Why a parsed message is no envelope with declared fields; null when it is one."""
     return (
         F.when(message.isNull(), "value is not one JSON object")
-        .when(~J.is_kind(J.field(message, "$.payload"), "object"), "payload is missing or not an object")
-        .when(~J.is_kind(J.field(message, "$.schema"), "object"), "schema is missing or not an object")
-        .when(~J.is_kind(J.field(message, "$.schema.fields"), "array"), "schema has no list of fields")
+        .when(~J.is_object(message, "$.payload"), "payload is missing or not an object")
+        .when(~J.is_object(message, "$.schema"), "schema is missing or not an object")
+        .when(~J.is_array(message, "$.schema.fields"), "schema has no list of fields")
     )
 
 
@@ -49,22 +49,34 @@ class TypedTable:
     def load(self, records: DataFrame, load_id: int) -> None:
         """Add the records that no earlier load holds.
 
-        Only the distinct field declarations reach the driver: as many as the table has
-        columns, and their spellings. Loads must come one after another, with rising ids."""
+        A first pass finds the distinct lists of declared fields, and the records to set aside; a
+        second one reads the values. Only the distinct field declarations reach the driver: as many
+        as the table has columns, and their spellings. Loads must come one after another, with rising ids."""
         spark = records.sparkSession
         parsed = derive(records.select(*COORDINATES, "value", J.parse_document(F.col("value")).alias("_message")),
                         [*COORDINATES, "value", "_message", refusal(F.col("_message")).alias("reason")])
-        accepted = parsed.where("reason IS NULL")
-        fields = F.explode(F.try_variant_get("_message", "$.schema.fields", "array<variant>"))
-        found = accepted.select(fields.alias("_field")).select(F.to_json("_field").alias("_field")).distinct()
-        declarations = [json.loads(row[0]) for row in found.orderBy("_field").collect() if row[0]]
-        columns = declared.merge(self.columns(spark, load_id), [d for d in declarations if isinstance(d, dict)], [*COORDINATES, "load"])
-
-        values = declared.read_columns(columns, J.field(F.col("_message"), "$.schema"), J.field(F.col("_message"), "$.payload"))
-        self.rows.append(accepted.select(*COORDINATES, *values), load_id)
-        self.refused.append(parsed.where("reason IS NOT NULL").select(*COORDINATES, "reason", "value"), load_id)
+        refused = F.col("reason").isNotNull()
+        found = parsed.select(
+            *[F.when(refused, F.col(c)).alias(c) for c in (*COORDINATES, "value")], "reason",
+            F.when(~refused, F.to_json(J.field(F.col("_message"), "$.schema.fields"))).alias("_fields")).distinct().persist()
+        try:
+            columns = declared.merge(self.columns(spark, load_id), self._declarations(found), [*COORDINATES, "load"])
+            messages = parsed.where(~refused).select(
+                *COORDINATES, J.field(F.col("_message"), "$.schema").alias("_schema"), J.field(F.col("_message"), "$.payload").alias("_payload"))
+            self.rows.append(declared.read_columns(messages, columns, "_schema", "_payload"), load_id)
+            self.refused.append(found.where(refused).select(*COORDINATES, "reason", "value"), load_id)
+        finally:
+            found.unpersist()
         fs.publish_version(spark, self.catalog, load_id, declared.to_text(columns))
 
+    @staticmethod
+    def _declarations(found: DataFrame) -> list[dict]:
+        """The distinct declarations in the lists ``_fields``."""
+        fields = F.explode(F.try_variant_get(F.try_parse_json("_fields"), "$", "array<variant>"))
+        distinct = found.select(fields.alias("_field")).select(F.to_json("_field").alias("_field")).distinct()
+        declarations = [json.loads(row[0]) for row in distinct.orderBy("_field").collect() if row[0]]
+        return [d for d in declarations if isinstance(d, dict)]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows with all columns."""
         return self.rows.read(spark, declared.row_type(self.columns(spark)).fields)

@@ -4,7 +4,8 @@ Merge on read. Each batch writes only its own documents, reduced to the
 latest per id, as a delta (``<root>/<index>/delta/batch=<id>``); a read folds
 the published deltas into the current base (for each id the document with the
 largest order key wins, a partial aggregate); every ``compact_every`` batches
-the fold is written as a new base (``base-<id>``). A small manifest names the base and the last published
+the fold is written as a new base (``base-<id>``). The first batch of an empty index is its
+base at once, so a read has nothing to fold until the next one. A small manifest names the base and the last published
 batch; each batch publishes a new, immutable manifest file last, and readers
 take the newest, so there is always a complete published state. A batch id at or below the published one is a replay and
 changes nothing; a delta written but not yet published is ignored by readers
@@ -77,15 +78,17 @@ class DocumentIndex:
         if batch_id <= state["last_batch"]:
             return False
         winners = latest_by_id(docs, "doc_id", self.order).select(*docs.columns)
+        base = f"base-{int(batch_id)}"
+        as_base = {"base": base, "base_batch": int(batch_id), "last_batch": int(batch_id), "deltas": 0}
+        if state["last_batch"] < 0:
+            winners.write.mode("overwrite").parquet(os.path.join(self.root, base))
+            self._publish(spark, as_base)
+            return True
         winners.write.mode("overwrite").parquet(os.path.join(self._deltas, f"batch={int(batch_id)}"))
-        state = {**state, "last_batch": int(batch_id)}
-        published_deltas = state.get("deltas", 0) + 1
-        if published_deltas >= self.compact_every:
-            base = f"base-{int(batch_id)}"
+        state = {**state, "last_batch": int(batch_id), "deltas": state.get("deltas", 0) + 1}
+        if state["deltas"] >= self.compact_every:
             self._fold(spark, state, batch_id).write.mode("overwrite").parquet(os.path.join(self.root, base))
-            state = {"base": base, "base_batch": int(batch_id), "last_batch": int(batch_id), "deltas": 0}
-        else:
-            state["deltas"] = published_deltas
+            state = as_base
         self._publish(spark, state)
         return True
 

@@ -172,6 +172,19 @@ def test_index_compaction_keeps_the_same_documents(spark, scratch_dir):
     assert a == b and len(a) == 7
 
 
+def test_first_index_batch_is_read_without_another_grouping(spark, scratch_dir):
+    t0 = dt.datetime(2026, 5, 4, tzinfo=UTC)
+    schema = "doc_id string, source string, timestamp timestamp, partition int, offset long"
+    index = DocumentIndex(scratch_dir, "docs", ["timestamp", "partition", "offset"])
+    rows = [("a", "a1", t0, 0, 1), ("a", "a2", t0, 0, 2), ("a", "a2", t0, 0, 2), (None, None, t0, 0, 3), (None, "n", t0, 0, 4), ("", "e", None, 0, 5)]
+    index.upsert(spark.createDataFrame(rows, schema), 0)
+    want = {"a": "a2", None: "n", "": "e"}
+    assert {r["doc_id"]: r["source"] for r in rows_of(index.read(spark))} == want and index.read(spark).count() == 3
+    assert "Aggregate" not in index.read(spark)._jdf.queryExecution().optimizedPlan().toString()
+    index.upsert(spark.createDataFrame([("a", "old", t0, 0, 0), ("b", "b1", t0, 0, 6)], schema), 1)
+    assert {r["doc_id"]: r["source"] for r in rows_of(index.read(spark))} == want | {"b": "b1"}
+
+
 def test_index_crash_between_write_and_publish_replays_cleanly(spark, scratch_dir):
     t0 = dt.datetime(2026, 5, 4, tzinfo=UTC)
     schema = "doc_id string, source string, timestamp timestamp, partition int, offset long"

document_store_delivery: deliver a batch in one pass, without caching it

Symptom: Each micro-batch was kept whole in the executors' cache, all texts included, and gone through twice: once for the records that are no documents and once for the delivery.
Evidence: Two scans of the cached batch followed the one of the files, and an executor peaked at 1953 MB for 78 MB of stored records.
Fix: One pass sends the documents and writes down what was not stored, refused documents and unusable records alike; the few unusable ones are then copied to their dead-letter folder as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 608 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.16 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 244 -> 244 MB; at 6 GB of input CPU 2769 -> 2444 s, shuffle 8.55 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 27.18 -> 12.97 GB, longest task 24 -> 41 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 628 -> 593 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.16 GB, longest task 18 -> 29 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -3,7 +3,8 @@
 Documents go out in bulk requests from the tasks that hold them. Each carries its id and its
 record's place in time, and the store keeps the newest record of an id in whatever order they
 arrive; so a retried task or a replayed batch changes nothing. Documents that the store refuses
-are written to a dead-letter folder with its reason. A store that is busy or down is asked again;
+are written to a dead-letter folder with its reason; so are records that are no documents, in the
+same pass, so that a batch is read once and never held as a whole. A store that is busy or down is asked again;
 if it stays so the batch fails, and its positions are not committed.
 """
 
@@ -111,7 +112,8 @@ class HttpStore:
 
 @dataclass(frozen=True)
 class StoreIndex:
-    """Index ``name`` of a document store; refused documents go to ``dead_letters``.
+    """Index ``name`` of a document store; refused documents go to ``dead_letters``,
+    as do records that were not sent, without a status.
 
     A bulk request holds at most ``request_items`` documents and, unless a single one is
     longer, ``request_chars`` characters.
@@ -127,19 +129,30 @@ class StoreIndex:
 
     def upsert(self, docs: DataFrame, batch_id: int) -> None:
         """Send ``docs`` (doc_id, source, topic, partition, offset, timestamp). Returns once the store has answered for all."""
+        self.deliver(docs.withColumn("reason", F.lit(None).cast("string")), batch_id)
+
+    def deliver(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Send ``records`` like :meth:`upsert`, but not those with a ``reason`` against it. Returns these."""
         self.store.create(self.name)
-        placed = docs.select("topic", "partition", "offset", "doc_id", "source",
-                             F.coalesce(F.unix_micros("timestamp"), F.lit(-1 << 62)).alias("at"))
-        refused = placed.mapInPandas(self._refused, REFUSED)
-        refused.write.mode("overwrite").parquet(os.path.join(self.dead_letters, f"batch={int(batch_id)}"))
+        placed = records.select("topic", "partition", "offset", "doc_id", "source", "reason",
+                                F.coalesce(F.unix_micros("timestamp"), F.lit(-1 << 62)).alias("at"))
+        folder = os.path.join(self.dead_letters, f"batch={int(batch_id)}")
+        placed.mapInPandas(self._not_stored, REFUSED).write.mode("overwrite").parquet(folder)
+        return records.sparkSession.read.schema(REFUSED).parquet(folder).where("status IS NULL")
 
     def refused(self, spark: SparkSession) -> DataFrame:
         """Refused documents of all batches, each record once."""
-        letters = spark.read.schema(REFUSED).parquet(self.dead_letters)
+        letters = spark.read.schema(REFUSED).parquet(self.dead_letters).where("status IS NOT NULL")
         return letters.dropDuplicates(["topic", "partition", "offset"])
 
-    def _refused(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _not_stored(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sends the documents. Yields refused ones with the store's status, and records not sent without a status."""
         for batch in batches:
+            unsent = batch["reason"].notna()
+            yield batch[unsent].assign(status=None).drop(columns="at")
+            batch = batch[~unsent]
+            if batch.empty:
+                continue
             places = zip(batch["at"].tolist(), batch["partition"].tolist(), batch["offset"].tolist())
             items = [Item(*row) for row in zip(batch["doc_id"], places, batch["source"])]
             answers: list[Answer] = []

@@ -19,7 +19,7 @@ from streamstats.functions import json as J
 from streamstats.operators.documents import dead_letter_reason
 from streamstats.operators.positions import start_positions
 from streamstats.operators.records import COORDINATES
-from streamstats.operators.rows import keep_where
+from streamstats.operators.rows import derive, keep_where
 from streamstats.session import configure, run_dir
 from streamstats.sinks import fs
 from streamstats.sinks.document_store import StoreIndex
@@ -38,12 +38,18 @@ def index_batch(batch: DataFrame, batch_id: int, index: DocumentIndex | StoreInd
     shaped = parsed.select(*COORDINATES, "timestamp", "value", F.col("_doc").isNotNull().alias("_is_doc"),
                            J.document_id(F.col("_doc"), F.col("value"), id_path).alias("doc_id"))
     reason = dead_letter_reason(F.col("_is_doc"), F.col("doc_id"))
+    dead_letters = os.path.join(dead_root, f"batch={int(batch_id)}")
+    if isinstance(index, StoreIndex) and not counts:
+        records = derive(shaped, ["doc_id", F.col("value").alias("source"), *COORDINATES, "timestamp", reason.alias("reason")])
+        unsent = index.deliver(records, batch_id)
+        unsent.select(*COORDINATES, F.col("source").alias("value"), "reason").write.mode("overwrite").parquet(dead_letters)
+        return
     dead = keep_where(shaped, reason.isNotNull(), [*COORDINATES, "value", reason.alias("reason")])
     docs = keep_where(shaped, reason.isNull(),
                       ["doc_id", F.col("value").alias("source"), "topic", "partition", "offset", "timestamp"])
     shaped.persist()
     try:
-        dead.write.mode("overwrite").parquet(os.path.join(dead_root, f"batch={int(batch_id)}"))
+        dead.write.mode("overwrite").parquet(dead_letters)
         index.upsert(docs, batch_id)
         if counts:
             distinct = shaped.select(*COORDINATES, "doc_id").distinct()

@@ -8,8 +8,12 @@ import os
 import uuid
 
 import pytest
+from pyspark import SparkContext
 
+from streamstats.session import configure
 from streamstats.sinks.document_store import Answer, HttpStore, Item, StoreIndex
+from streamstats.sources.tables import RECORD_SCHEMA
+from streamstats.streaming.indexing import index_batch
 
 T0 = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 SCHEMA = "doc_id string, source string, topic string, partition int, offset long, timestamp timestamp"
@@ -59,6 +63,34 @@ def test_empty_batches_refuse_nothing(spark, scratch_dir):
     assert index.refused(spark).count() == 0
 
 
+class WatchfulStore(LoggingStore):
+    """Made up for the test: notes how many data sets the session holds when a delivery begins."""
+
+    def create(self, index: str) -> None:
+        super().create(index)
+        with open(f"{self.folder}/held", "w", encoding="utf-8") as f:
+            f.write(str(SparkContext._active_spark_context._jsc.getPersistentRDDs().size()))
+
+
+def test_batches_are_delivered_in_one_pass(spark, scratch_dir):
+    configure(spark)
+    values = ['{"meta": {"id": "a"}}', '{"meta": {"id": "a"}, "v": "bad"}', None, "", "[]", '{"meta": {"id": ""}}', '{"meta": {}}', '{"meta": {"id": 7}}']
+    rows = [(None, v, "t", 0, 2 * i, T0) for i, v in enumerate(values)]
+    folder = os.path.join(scratch_dir, "store")
+    index = StoreIndex(WatchfulStore(folder), "changes", os.path.join(scratch_dir, "refused"), wait_seconds=0)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for _ in range(2):
+        index_batch(spark.createDataFrame(rows + rows[:4], RECORD_SCHEMA), 0, index, os.path.join(scratch_dir, "dead"))
+    with open(f"{folder}/held", encoding="utf-8") as f:
+        assert int(f.read()) == before
+    assert {(i[0], i[2]) for request in index.store.requests("changes") for i in request} == {("a", values[0]), ("a", values[1]), ("7", values[7])}
+    assert [(r.doc_id, r.offset, r.status) for r in index.refused(spark).collect()] == [("a", 2, 400)]
+    dead = spark.read.parquet(os.path.join(scratch_dir, "dead")).collect()
+    no_object, no_id = "value is not exactly one JSON object", "document has no usable meta.id"
+    assert sorted((r.offset, r.value, r.reason) for r in dead if r.offset > 6) == [(8, "[]", no_object), (10, values[5], no_id), (12, values[6], no_id)]
+    assert sorted((r.offset, r.value or "", r.reason) for r in dead if r.offset <= 6) == [(4, "", no_object)] * 2 + [(6, "", no_object)] * 2
+
+
 def test_a_store_that_stays_down_fails_the_batch():
     class Down:
         def bulk(self, index, items):
